@@ -7,6 +7,7 @@ import pytest
 
 from conftest import canonical, data_root
 from forgepulse.jobs import gold as gold_jobs
+from forgepulse.jobs import reports as report_jobs
 from forgepulse.jobs import stored as stored_jobs
 from forgepulse.jobs.reference_sql import reference_sql
 
@@ -39,6 +40,22 @@ JOBS = {
     "incremental_top_actors": stored_jobs.incremental_top_actors_job,
     "incremental_top_repos": stored_jobs.incremental_top_repos_job,
     "event_time_distribution": stored_jobs.event_time_distribution_job,
+    "actor_login_history": report_jobs.actor_login_history_job,
+    "daily_type_counts": report_jobs.daily_type_counts_job,
+    "daily_active_actors": report_jobs.daily_active_actors_job,
+    "org_activity": report_jobs.org_activity_job,
+    "bot_activity_by_type": report_jobs.bot_activity_by_type_job,
+    "repo_activity_profile": report_jobs.repo_activity_profile_job,
+    "hourly_event_series": report_jobs.hourly_event_series_job,
+    "activity_anomaly_hours": report_jobs.activity_anomaly_hours_job,
+    "bot_rule_vs_labels": report_jobs.bot_rule_vs_labels_job,
+    "silver_quality_report": report_jobs.silver_quality_report_job,
+    "payload_field_quality": report_jobs.payload_field_quality_job,
+    "late_arrival_report": report_jobs.late_arrival_report_job,
+    "redelivery_report": report_jobs.redelivery_report_job,
+    "archive_manifest": report_jobs.archive_manifest_job,
+    "archive_coverage": report_jobs.archive_coverage_job,
+    "archive_gaps": report_jobs.archive_gaps_job,
 }
 
 DATASETS = ["sf0.01", "odd"]
