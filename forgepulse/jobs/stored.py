@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators.events import smallest_copy
-from forgepulse.operators.parse import drop_null_payloads, parse_events
 from forgepulse.plans.load import load_report, load_silver, plan_load
 from forgepulse.plans.refresh import (
     EVENT_DISTRIBUTION,
@@ -67,10 +66,7 @@ def load_preview_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
 def load_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row accounting of loading the raw records against the stored events."""
     use_utc(spark)
-    raw = read_raw(spark, tables_dir)
-    return load_report(
-        parse_events(raw), raw.where(F.col("payload").isNull()), read_silver(spark, tables_dir)
-    )
+    return load_report(read_raw(spark, tables_dir), read_silver(spark, tables_dir))
 
 
 def silver_load_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,14 +78,12 @@ def with_shares(
 ) -> DataFrame:
     """Add each row's share of the grand total of ``count``.
 
-    The total is one global aggregate joined back as a single-row side, so
-    the plan is a broadcast nested-loop over one row, never a shuffle of the
-    counts.  A zero total gives NULL shares.
+    The total is an uncorrelated scalar subquery: Spark evaluates it once,
+    reusing the counts' shuffle, and inlines the value; the counts are never
+    re-shuffled or joined.  A zero total gives NULL shares.
     """
-    total = counts.agg(F.sum(count).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(
-        share, percent(F.col(count), F.col("_total"))
-    ).drop("_total")
+    total = counts.agg(F.sum(count)).scalar()
+    return counts.withColumn(share, percent(F.col(count), total))
 
 
 def top_k(
@@ -94,24 +92,24 @@ def top_k(
     k: int = 10,
     count: str = "event_count",
     share: str = "percentage_of_total",
-    total: DataFrame | None = None,
+    total: Column | None = None,
 ) -> DataFrame:
     """The ``k`` largest counts with rank 1..k and share of the total.
 
     Ties go by ``key`` ascending (code point order), NULL last.  The limit is
     applied before ranking (a per-partition top-k merged on one task, not a
     global sort), so only k rows reach the single-partition window.  The
-    total is taken over all counts before the cut unless ``total`` (a one-row
-    frame with column ``_total``) is given.
+    total is taken over all counts before the cut (a scalar subquery) unless
+    ``total`` is given.
     """
     order = [F.col(count).desc(), F.col(key).asc_nulls_last()]
     if total is None:
-        total = counts.agg(F.sum(count).alias("_total"))
+        total = counts.agg(F.sum(count)).scalar()
     top = counts.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return ranked.select(
         F.col("rank"),
         F.col(key),
         F.col(count).cast("long").alias(count),
-        percent(F.col(count), F.col("_total")).alias(share),
+        percent(F.col(count), total).alias(share),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.expressions import epoch
@@ -58,9 +58,9 @@ def after_mark(events: DataFrame, marks: DataFrame, table: str = "gold_top_repos
     return events.where(F.col("created_at") > F.lit(mark).cast("timestamp"))
 
 
-def latest_event_time(events: DataFrame) -> DataFrame:
-    """One row with the latest non-NULL ``created_at`` as ``m``."""
-    return events.agg(F.max("created_at").alias("m"))
+def latest_event_time(events: DataFrame) -> Column:
+    """The latest non-NULL ``created_at`` as a scalar subquery."""
+    return events.agg(F.max("created_at")).scalar()
 
 
 def advance_marks(
@@ -68,14 +68,14 @@ def advance_marks(
     events: DataFrame,
     stamp: datetime,
     tables: list[str] | None = None,
-    latest: DataFrame | None = None,
+    latest: Column | None = None,
 ) -> DataFrame:
     """Move each incremental table's mark to the latest event time, never back.
 
     The new mark is the greatest of the latest event time and the old mark
     (an absent row or a NULL mark counts as the epoch), so it never becomes
     NULL.  Other rows of ``marks`` are returned unchanged.  ``latest`` may
-    pass a precomputed one-row frame of the latest time (column ``m``).
+    pass the latest time as a column (e.g. a scalar subquery).
     """
     tables = tables or INCREMENTAL_TABLES
     spark = marks.sparkSession
@@ -87,10 +87,9 @@ def advance_marks(
         wanted.join(old, "table_name", "left")
         .groupBy("table_name")
         .agg(F.max("_old").alias("_old"))
-        .crossJoin(F.broadcast(latest))
         .select(
             "table_name",
-            F.greatest(F.coalesce(F.col("_old"), epoch()), F.coalesce(F.col("m"), epoch())).alias(
+            F.greatest(F.coalesce(F.col("_old"), epoch()), F.coalesce(latest, epoch())).alias(
                 "last_processed_timestamp"
             ),
             F.lit(stamp).cast("timestamp").alias("last_update_time"),

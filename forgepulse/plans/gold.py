@@ -73,13 +73,10 @@ def summary_counts(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) ->
         F.count_if(has_actor & (F.col("org_rows") > 0)).alias("distinct_org_actors"),
         F.coalesce(F.sum(F.when(has_actor, F.col("org_rows"))), F.lit(0)).alias("org_events"),
     )
-    repos = (
-        events.select("repo_id")
-        .where(F.col("repo_id").isNotNull())
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("distinct_repos"))
+    distinct_repos = (
+        events.select("repo_id").where(F.col("repo_id").isNotNull()).distinct().agg(F.count(F.lit(1))).scalar()
     )
-    return actors.crossJoin(repos)
+    return actors.withColumn("distinct_repos", distinct_repos)
 
 
 def metrics_to_rows(counts: DataFrame) -> DataFrame:
@@ -137,10 +134,8 @@ def leaderboard(events: DataFrame, key: str, k: int = 10) -> DataFrame:
     Only rows after the epoch count.  The share is against all counted rows,
     taken before the cut; ties go by ``key`` ascending, NULL last.
     """
-    counted = after_epoch(events)
-    counts = count_by(counted, [key])
-    total = counts.agg(F.sum("event_count").alias("_total"))
-    return top_k(counts, key, k, total=total)
+    counts = count_by(after_epoch(events), [key])
+    return top_k(counts, key, k)
 
 
 def top_actors(events: DataFrame, k: int = 10) -> DataFrame:

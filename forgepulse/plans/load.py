@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgepulse.operators.events import id_range, new_events, smallest_copy
-from forgepulse.operators.parse import parse_events, with_reject_reason
+from forgepulse.functions.expressions import to_long_strict
+from forgepulse.operators.parse import json_fields, parse_events, with_reject_reason
 from forgepulse.plans.store import EventStore
 from forgepulse.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 
@@ -95,11 +96,11 @@ def plan_load(store: EventStore, raw: DataFrame, payload_col: str = "payload") -
         candidates = smallest_copy(staged().where(F.col("reason").isNull()))
         bounds = id_range(candidates)
         fresh = new_events(candidates, store.silver(before=n), bounds=bounds)
-        run.appended_rows = store.write(fresh.select(*SILVER_COLUMNS), "silver", n, observe=True)
+        store.write(fresh.select(*SILVER_COLUMNS), "silver", n)
 
     def commit() -> None:
-        if run.appended_rows is None:
-            run.appended_rows = store.read("silver", n, SILVER_SCHEMA).count()
+        # Counting the written batch reads only Parquet row counts, not data.
+        run.appended_rows = store.read("silver", n, SILVER_SCHEMA).count()
         store.commit("silver", n, rows=run.appended_rows)
 
     run.steps = [
@@ -116,36 +117,35 @@ def load_silver(store: EventStore, raw: DataFrame, payload_col: str = "payload")
     return plan_load(store, raw, payload_col).run()
 
 
-def load_report(parsed: DataFrame, null_payloads: DataFrame, stored: DataFrame | None) -> DataFrame:
+def load_report(raw: DataFrame, stored: DataFrame | None, payload_col: str = "payload") -> DataFrame:
     """Row accounting of one load, computed without writing anything.
 
-    ``parsed`` is :func:`parse_events` output, ``null_payloads`` the raw rows
-    without payload.  Law: parsed = rejected + duplicate + stored + appended.
-    The per-id step is one keyed aggregation; the stored check is a left
-    join on the distinct stored ids.
+    One row: raw rows without payload, parsed rows, rejected rows (no usable
+    id), rows beyond the first per id, ids already stored and ids a load
+    would append.  Law: parsed = rejected + duplicate + stored + appended.
+    The payload is parsed once; all counts come from one keyed aggregation
+    per event id (NULL-payload and rejected rows fall in the NULL-id group)
+    left-joined to the distinct stored ids.
     """
-    per_id = parsed.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    event_id = to_long_strict(json_fields(F.col(payload_col))["id"])
+    rows = raw.select(event_id.alias("event_id"), F.col(payload_col).isNull().alias("_null"))
+    per_id = rows.groupBy("event_id", "_null").agg(F.count(F.lit(1)).alias("copies"))
     if stored is not None:
         ids = stored.select("event_id").where(F.col("event_id").isNotNull()).distinct()
         per_id = per_id.join(ids.withColumn("_stored", F.lit(True)), "event_id", "left")
     else:
         per_id = per_id.withColumn("_stored", F.lit(None).cast("boolean"))
-    id_stats = per_id.agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows"),
-        F.count_if(F.col("_stored").isNotNull()).alias("stored_rows"),
-        F.count_if(F.col("_stored").isNull()).alias("appended_rows"),
-    )
-    row_stats = parsed.agg(
-        F.count(F.lit(1)).alias("parsed_rows"),
-        F.count_if(F.col("event_id").isNull()).alias("rejected_rows"),
-    )
-    nulls = null_payloads.agg(F.count(F.lit(1)).alias("null_payloads"))
-    return (
-        nulls.crossJoin(row_stats)
-        .crossJoin(id_stats)
-        .select(
-            "null_payloads", "parsed_rows", "rejected_rows", "duplicate_rows", "stored_rows", "appended_rows"
-        )
+    has_id = F.col("event_id").isNotNull()
+    parsed = ~F.col("_null")
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("long")
+
+    return per_id.agg(
+        total(F.col("_null")).alias("null_payloads"),
+        total(parsed).alias("parsed_rows"),
+        total(parsed & ~has_id).alias("rejected_rows"),
+        F.coalesce(F.sum(F.when(has_id, F.col("copies") - 1)), F.lit(0)).cast("long").alias("duplicate_rows"),
+        F.count_if(has_id & F.col("_stored").isNotNull()).alias("stored_rows"),
+        F.count_if(has_id & F.col("_stored").isNull()).alias("appended_rows"),
     )

@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,17 +102,9 @@ class EventStore:
     def path(self, area: str, unit: int, key: str = "batch_id") -> str:
         return f"{self.root}/{area}/{key}={unit}"
 
-    def write(self, df: DataFrame, area: str, unit: int, key: str = "batch_id",
-              observe: bool = False) -> int | None:
-        """Write ``df`` as unit ``unit`` of ``area``, replacing an earlier attempt.
-
-        With ``observe`` the written row count is measured during the write
-        itself (no second job) and returned.
-        """
-        obs = Observation(f"rows_{area.replace('/', '_')}_{unit}") if observe else None
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows")) if obs else df
-        out.write.mode("overwrite").parquet(self.path(area, unit, key))
-        return int(obs.get["rows"]) if obs else None
+    def write(self, df: DataFrame, area: str, unit: int, key: str = "batch_id") -> None:
+        """Write ``df`` as unit ``unit`` of ``area``, replacing an earlier attempt."""
+        df.write.mode("overwrite").parquet(self.path(area, unit, key))
 
     def read(self, area: str, unit: int, schema: T.StructType | None = None,
              key: str = "batch_id") -> DataFrame:
