@@ -21,6 +21,7 @@ from forgepulse.plans.refresh import (
 from forgepulse.plans.store import EventStore
 from forgepulse.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from forgepulse.session import new_work_dir, run_time, use_utc
+from forgepulse.sources.bronze import read_bronze_csv, write_bronze_csv
 from forgepulse.sources.tables import read_marks, read_raw, read_silver, read_table
 
 # Loads of the two-run leaderboard replay: raw records extracted before this instant form load 1.
@@ -209,3 +210,11 @@ def gold_refresh_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         if rerun.run_id != single.run_id or _gold_state(rerun) != expected:
             raise RuntimeError(f"gold refresh stopped after write {k} did not converge to one run")
     return single.table("gold_marks")
+
+
+def bronze_csv_staging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage all raw records as CSV objects with a header, then read them back typed."""
+    use_utc(spark)
+    path = f"{new_work_dir(spark, 'bronze-csv')}/bronze"
+    write_bronze_csv(read_raw(spark, tables_dir), path)
+    return read_bronze_csv(spark, path)
