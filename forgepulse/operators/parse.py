@@ -39,42 +39,66 @@ def drop_null_payloads(raw: DataFrame, payload_col: str = "payload") -> DataFram
     return raw.where(F.col(payload_col).isNotNull())
 
 
-def _nested(text: Column, field: str) -> Column:
-    return F.from_json(text, _NESTED_FIELDS, _PARSE_OPTIONS)[field]
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input has fewer splits than cores.
 
-
-def json_fields(payload: Column) -> Column:
-    """Struct of the raw text of every needed field plus an ``is_object`` flag.
-
-    One ``from_json`` pass tokenises the payload; fields that are not needed
-    (the large nested ``payload`` object) are skipped by the parser.  A record
-    counts as an object only when it starts with ``{`` and parsed cleanly, so
-    truncated text yields no partial fields.
+    JSON parsing is the costliest step per row.  A few large files (or
+    unsplittable gzip archives) give fewer tasks than cores; then a
+    round-robin repartition of the needed columns pays for itself.  At scale
+    the input splits outnumber the cores and nothing is added.
     """
-    top = F.from_json(payload, _EVENT_FIELDS, _PARSE_OPTIONS)
-    is_object = (
-        top.isNotNull() & top["_corrupt"].isNull() & F.startswith(F.ltrim(payload), F.lit("{"))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def with_json_fields(df: DataFrame, payload_col: str = "payload", name: str = "_f") -> DataFrame:
+    """Add a struct column ``name`` with the raw text of every needed field.
+
+    The struct also carries ``is_object``.  The payload is tokenised by one
+    ``from_json`` in a projection of its own: the parsed value is referenced
+    by every field, so Catalyst keeps that projection instead of inlining
+    (and re-parsing) it per field, and the parser skips the unneeded nested
+    ``payload`` object.  A record counts as an object only when it starts
+    with ``{`` and parsed cleanly, so truncated text yields no partial
+    fields.  Nested objects are parsed from their own (small) text, so one of
+    an unexpected shape never invalidates the whole record.
+    """
+    top = F.col("_top")
+    parsed = spread_for_parsing(df).withColumn("_top", F.from_json(F.col(payload_col), _EVENT_FIELDS, _PARSE_OPTIONS))
+    flagged = parsed.withColumn(
+        "_obj",
+        top.isNotNull() & top["_corrupt"].isNull() & F.startswith(F.ltrim(F.col(payload_col)), F.lit("{")),
+    )
+    nested = flagged.select(
+        "*",
+        *[
+            F.from_json(top[obj], _NESTED_FIELDS, _PARSE_OPTIONS).alias(f"_{obj}")
+            for obj in ("actor", "repo", "org")
+        ],
     )
-    actor, repo, org = top["actor"], top["repo"], top["org"]
     texts = {
         "id": top["id"],
         "type": top["type"],
         "created_at": top["created_at"],
-        "actor.id": _nested(actor, "id"),
-        "actor.login": _nested(actor, "login"),
-        "repo.id": _nested(repo, "id"),
-        "repo.name": _nested(repo, "name"),
-        "org.id": _nested(org, "id"),
-        "org.login": _nested(org, "login"),
+        "actor.id": F.col("_actor.id"),
+        "actor.login": F.col("_actor.login"),
+        "repo.id": F.col("_repo.id"),
+        "repo.name": F.col("_repo.name"),
+        "org.id": F.col("_org.id"),
+        "org.login": F.col("_org.login"),
     }
-    return F.struct(
+    is_object = F.col("_obj")
+    fields = F.struct(
         is_object.alias("is_object"),
         *[F.when(is_object, texts[p]).alias(p.replace(".", "_")) for p in FIELD_PATHS],
     )
+    return nested.withColumn(name, fields).drop("_top", "_obj", "_actor", "_repo", "_org")
 
 
 def typed_event_columns(fields: Column) -> list[Column]:
-    """The nine typed event columns from a :func:`json_fields` struct."""
+    """The nine typed event columns from a :func:`with_json_fields` struct."""
     return [
         to_long_strict(fields["id"]).alias("event_id"),
         fields["type"].alias("event_type"),
@@ -103,8 +127,8 @@ def parse_events(
     complete JSON object gives NULL in all nine columns.  With
     ``with_validity`` the boolean ``is_object`` is returned too.
     """
-    fields = json_fields(F.col(payload_col)).alias("_f")
-    staged = drop_null_payloads(raw, payload_col).select(*keep, fields)
+    cols = list(keep) if payload_col in keep else [*keep, payload_col]
+    staged = with_json_fields(drop_null_payloads(raw, payload_col).select(*cols), payload_col)
     f = F.col("_f")
     extra = [f["is_object"].alias("is_object")] if with_validity else []
     return staged.select(*keep, *typed_event_columns(f), *extra)

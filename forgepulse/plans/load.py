@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from forgepulse.operators.events import id_range, new_events, smallest_copy
 from forgepulse.functions.expressions import to_long_strict
-from forgepulse.operators.parse import json_fields, parse_events, with_reject_reason
+from forgepulse.operators.parse import parse_events, with_json_fields, with_reject_reason
 from forgepulse.plans.store import EventStore
 from forgepulse.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 
@@ -127,8 +127,10 @@ def load_report(raw: DataFrame, stored: DataFrame | None, payload_col: str = "pa
     per event id (NULL-payload and rejected rows fall in the NULL-id group)
     left-joined to the distinct stored ids.
     """
-    event_id = to_long_strict(json_fields(F.col(payload_col))["id"])
-    rows = raw.select(event_id.alias("event_id"), F.col(payload_col).isNull().alias("_null"))
+    fields = with_json_fields(raw.select(payload_col), payload_col)
+    rows = fields.select(
+        to_long_strict(F.col("_f.id")).alias("event_id"), F.col(payload_col).isNull().alias("_null")
+    )
     per_id = rows.groupBy("event_id", "_null").agg(F.count(F.lit(1)).alias("copies"))
     if stored is not None:
         ids = stored.select("event_id").where(F.col("event_id").isNotNull()).distinct()

@@ -10,7 +10,7 @@ from forgepulse.functions.expressions import (
     archive_hour_from_name,
     is_bot,
 )
-from forgepulse.operators.parse import FIELD_PATHS, json_fields, typed_event_columns
+from forgepulse.operators.parse import FIELD_PATHS, typed_event_columns, with_json_fields
 from forgepulse.schemas import SILVER_COLUMNS
 
 _MAX_LONG = 9223372036854775807
@@ -208,9 +208,8 @@ def payload_field_quality(raw: DataFrame, payload_col: str = "payload") -> DataF
     One pass: the payload is parsed once, every count is a conditional count
     in a single global aggregation, and the nine fields are unpivoted last.
     """
-    f = json_fields(F.col(payload_col))
-    staged = raw.where(F.col(payload_col).isNotNull()).select(f.alias("f"))
-    fields = F.col("f")
+    staged = with_json_fields(raw.where(F.col(payload_col).isNotNull()).select(payload_col), payload_col)
+    fields = F.col("_f")
     typed = typed_event_columns(fields)
     typed_by_path = dict(zip(FIELD_PATHS, typed))
     aggs = [F.count_if(~fields["is_object"]).alias("invalid")]
