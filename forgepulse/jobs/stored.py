@@ -32,7 +32,7 @@ def open_store(spark: SparkSession, tables_dir: str, purpose: str, with_base: bo
     """A fresh store whose stored events start as the dataset's silver table."""
     use_utc(spark)
     base = read_silver(spark, tables_dir) if with_base else None
-    return EventStore(spark, new_work_dir(spark, purpose), base)
+    return EventStore(spark, new_work_dir(spark, purpose), base, fresh=True)
 
 
 def gold_inputs(spark: SparkSession, tables_dir: str) -> GoldInputs:

@@ -89,6 +89,16 @@ def counter_delta(counter: Counter, rows: DataFrame) -> DataFrame:
     return count_by(rows, list(counter.keys))
 
 
+def state_table(counter: Counter) -> str:
+    """Where a counter keeps its full counts.
+
+    The distribution and the heat map cells publish every key, so the
+    published table is also the state; the leaderboards publish ten rows and
+    keep the full counts beside them.
+    """
+    return f"{counter.table}_state" if counter in (TOP_ACTORS, TOP_REPOS) else counter.table
+
+
 @dataclass
 class GoldInputs:
     """The gold state a store starts from when it has no committed refresh yet."""
@@ -127,7 +137,7 @@ class RefreshRun:
 
     def state(self, counter: Counter) -> DataFrame:
         return self.store.read(
-            f"{self.area}/{counter.table}_state", self.run_id, counter.state_schema(), key="snapshot"
+            f"{self.area}/{state_table(counter)}", self.run_id, counter.state_schema(), key="snapshot"
         )
 
 
@@ -169,7 +179,7 @@ def plan_refresh(
         return combined.where(F.col("created_at") > F.lit(mark).cast("timestamp"))
 
     def prior_state(counter: Counter) -> DataFrame:
-        prior = store.latest_snapshot(area, f"{counter.table}_state", counter.state_schema())
+        prior = store.latest_snapshot(area, state_table(counter), counter.state_schema())
         return prior if prior is not None else inputs.initial(counter)
 
     def write_summary() -> None:
@@ -184,30 +194,27 @@ def plan_refresh(
                 stamp,
                 carry=list(counter.carry),
             )
-            truncate = retain is not None and counter in (TOP_ACTORS, TOP_REPOS)
-            if truncate:
+            if counter is EVENT_DISTRIBUTION:
+                published = with_shares(merged).select(*EVENT_DISTRIBUTION_SCHEMA.names)
+                store.write(published, f"{area}/{counter.table}", r, key="snapshot")
+                return
+            if counter is TEMPORAL_PATTERNS:
+                published = merged.select(*TEMPORAL_PATTERNS_SCHEMA.names)
+                store.write(published, f"{area}/{counter.table}", r, key="snapshot")
+                return
+            key = counter.keys[0]
+            if retain is not None:
                 # Keep every merged count of this run for its shares, but only
                 # the top ``retain`` rows as state for the next run.
                 store.write(merged, f"{area}/{counter.table}_merged", r, key="snapshot")
                 merged = store.read(f"{area}/{counter.table}_merged", r, counter.state_schema(), key="snapshot")
-                key = counter.keys[0]
-                store.write(
-                    merged.orderBy(F.col("event_count").desc(), F.col(key).asc_nulls_last()).limit(retain),
-                    f"{area}/{counter.table}_state",
-                    r,
-                    key="snapshot",
-                )
+                kept = merged.orderBy(F.col("event_count").desc(), F.col(key).asc_nulls_last()).limit(retain)
+                store.write(kept, f"{area}/{state_table(counter)}", r, key="snapshot")
             else:
-                store.write(merged, f"{area}/{counter.table}_state", r, key="snapshot")
+                store.write(merged, f"{area}/{state_table(counter)}", r, key="snapshot")
                 merged = run.state(counter)
-            if counter is EVENT_DISTRIBUTION:
-                published = with_shares(merged).select(*EVENT_DISTRIBUTION_SCHEMA.names)
-            elif counter is TEMPORAL_PATTERNS:
-                published = merged.select(*TEMPORAL_PATTERNS_SCHEMA.names)
-            else:
-                key = counter.keys[0]
-                ranked = top_k(merged, key, k)
-                published = ranked.withColumn("last_updated", F.lit(stamp).cast("timestamp"))
+            ranked = top_k(merged, key, k)
+            published = ranked.withColumn("last_updated", F.lit(stamp).cast("timestamp"))
             store.write(published, f"{area}/{counter.table}", r, key="snapshot")
 
         return step

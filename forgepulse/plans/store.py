@@ -52,18 +52,21 @@ class EventStore:
     """Stored events (an optional read-only base table plus committed load
     batches) and gold snapshots under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, base_silver: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, base_silver: DataFrame | None = None, fresh: bool = False
+    ):
+        """Open the store at ``root``; ``fresh`` declares a new, empty root (nothing to read)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_silver = base_silver
-        self._commits: dict[str, list[Commit]] | None = None
+        self._commits: dict[str, list[Commit]] | None = {} if fresh else None
 
     # -- commit records -------------------------------------------------
     def _load_commits(self) -> dict[str, list[Commit]]:
         """Read the commit log once; later commits by this writer update it in memory.
 
-        The log folder is created first (its ``store`` record is the same on
-        every open), so reading it never fails on a new store.
+        When an existing store is opened, its log folder is created first (the
+        ``store`` record is the same on every open), so reading never fails.
         """
         if self._commits is None:
             self._write_commit("store", 0, None, None, None)
