@@ -83,7 +83,10 @@ def with_shares(
     re-shuffled or joined.  A zero total gives NULL shares.
     """
     total = counts.agg(F.sum(count)).scalar()
-    return counts.withColumn(share, percent(F.col(count), total))
+    # Bound to a column once: Catalyst keeps that projection, so the subquery
+    # is planned once rather than at every use inside ``percent``.
+    with_total = counts.withColumn("_total", total)
+    return with_total.withColumn(share, percent(F.col(count), F.col("_total"))).drop("_total")
 
 
 def top_k(
@@ -107,9 +110,9 @@ def top_k(
         total = counts.agg(F.sum(count)).scalar()
     top = counts.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return ranked.select(
+    return ranked.withColumn("_total", total).select(
         F.col("rank"),
         F.col(key),
         F.col(count).cast("long").alias(count),
-        percent(F.col(count), total).alias(share),
+        percent(F.col(count), F.col("_total")).alias(share),
     )
