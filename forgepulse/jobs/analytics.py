@@ -10,27 +10,32 @@ from forgepulse.sources.tables import read_silver, read_table
 
 
 def approx_distinct_actors_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct active actors per UTC day (HyperLogLog)."""
     use_utc(spark)
     return sketches.approx_distinct_actors_daily(read_silver(spark, tables_dir))
 
 
 def approx_top_repos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories with at least 1% of events, from one bounded-memory pass."""
     use_utc(spark)
     return sketches.approx_top_repos(read_silver(spark, tables_dir))
 
 
 def approx_actor_activity_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of events per actor."""
     use_utc(spark)
     return sketches.approx_activity_quantiles(read_silver(spark, tables_dir))
 
 
 def repo_co_activity_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of repositories linked by shared actors."""
     use_utc(spark)
     shared_root(spark)
     return graph.repo_components(read_silver(spark, tables_dir))
 
 
 def actor_repo_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of actors and repositories on the who-acted-where graph."""
     use_utc(spark)
     shared_root(spark)
     return graph.actor_repo_pagerank(read_silver(spark, tables_dir))

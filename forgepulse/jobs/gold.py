@@ -46,61 +46,73 @@ def new_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored event flagged as bot, organisation and create event."""
     use_utc(spark)
     return gold.classify_events(read_silver(spark, tables_dir))
 
 
 def summary_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight headline metrics with shares over all stored events."""
     use_utc(spark)
     return gold.summary_metrics(read_silver(spark, tables_dir))
 
 
 def event_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event count and share per event type over stored events."""
     use_utc(spark)
     return gold.event_distribution(read_silver(spark, tables_dir))
 
 
 def top_actors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most active logins with count and share of all events."""
     use_utc(spark)
     return gold.top_actors(read_silver(spark, tables_dir))
 
 
 def top_repos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most active repository names with count and share of all events."""
     use_utc(spark)
     return gold.top_repos(read_silver(spark, tables_dir))
 
 
 def temporal_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event counts per UTC hour of day and weekday."""
     use_utc(spark)
     return gold.temporal_patterns(read_silver(spark, tables_dir))
 
 
 def headline_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiles: total events, contributors and repositories."""
     use_utc(spark)
     return dashboards.headline_counts(gold.summary_metrics(read_silver(spark, tables_dir)))
 
 
 def bot_org_actor_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tile: share of actors that are bots and that act in organisations."""
     use_utc(spark)
     return dashboards.bot_org_actor_share(gold.summary_metrics(read_silver(spark, tables_dir)))
 
 
 def bot_org_event_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tile: events by bots and by organisations with shares of all events."""
     use_utc(spark)
     return dashboards.bot_org_event_share(gold.summary_metrics(read_silver(spark, tables_dir)))
 
 
 def event_type_chart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event type distribution with display positions."""
     use_utc(spark)
     return dashboards.event_type_chart(gold.event_distribution(read_silver(spark, tables_dir)))
 
 
 def activity_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday by hour matrix of event counts (seven rows, h0..h23)."""
     use_utc(spark)
     return dashboards.activity_heatmap(gold.temporal_cells(read_silver(spark, tables_dir)))
 
 
 def leaderboards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top contributors and top repositories stacked in one table."""
     use_utc(spark)
     silver = read_silver(spark, tables_dir)
     return dashboards.leaderboards(gold.top_actors(silver), gold.top_repos(silver))

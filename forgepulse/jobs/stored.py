@@ -117,6 +117,7 @@ def combined_summary_metrics_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def incremental_event_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, then add the new events to the stored per-type counters."""
     run = _load_and_refresh(
         spark, tables_dir, "gold-distribution", counters=[EVENT_DISTRIBUTION], with_summary=False
     )
@@ -124,16 +125,19 @@ def incremental_event_distribution_job(spark: SparkSession, tables_dir: str) ->
 
 
 def incremental_top_actors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, then merge the new events into the actor counters; top ten with shares."""
     run = _load_and_refresh(spark, tables_dir, "gold-actors", counters=[TOP_ACTORS], with_summary=False)
     return run.table("gold_top_actors").drop("last_updated")
 
 
 def incremental_top_repos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, then merge the new events into the repository counters; top ten with shares."""
     run = _load_and_refresh(spark, tables_dir, "gold-repos", counters=[TOP_REPOS], with_summary=False)
     return run.table("gold_top_repos").drop("last_updated")
 
 
 def incremental_temporal_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, then add the new events to the hour-by-weekday counters."""
     run = _load_and_refresh(
         spark, tables_dir, "gold-temporal", counters=[TEMPORAL_PATTERNS], with_summary=False
     )

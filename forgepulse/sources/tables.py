@@ -32,3 +32,31 @@ def read_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "gold_marks").select(
         "table_name", "last_processed_timestamp", "last_update_time"
     )
+
+
+# Tables of a dataset folder, for SQL users who query them by name.
+DATASET_TABLES = [
+    "raw_events",
+    "silver_events",
+    "actor_labels",
+    "ingest_runs",
+    "landed_files",
+    "gold_marks",
+    "gold_event_distribution",
+    "gold_top_actors",
+    "gold_top_repos",
+    "gold_temporal_patterns",
+]
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the dataset's tables as temporary views named after them.
+
+    ``spark.sql("SELECT ... FROM silver_events")`` then plans exactly like the
+    DataFrame jobs; nothing is read until a query runs.
+    """
+    registered = []
+    for name in names or DATASET_TABLES:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered

@@ -99,3 +99,11 @@ def test_create_rule(spark):
     assert one(spark, is_create(F.lit("CreateEvent"))) is True
     assert one(spark, is_create(F.lit("createevent"))) is False
     assert one(spark, is_create(F.lit(None).cast("string"))) is False
+
+
+def test_views_answer_sql(spark, sf001):
+    from forgepulse.sources.tables import register_views
+
+    register_views(spark, sf001, ["silver_events"])
+    n = spark.sql("SELECT count(*) AS n FROM silver_events").first()["n"]
+    assert n == spark.read.parquet(f"{sf001}/silver_events.parquet").count()
