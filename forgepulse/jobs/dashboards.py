@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.jobs.stored import gold_inputs, open_store
@@ -29,10 +31,15 @@ def dashboard_datasets(run: RefreshRun) -> dict[str, DataFrame]:
 def refresh_dashboards(store: EventStore, run: RefreshRun) -> DataFrame:
     """Write every dashboard dataset as snapshot ``run.run_id``; returns (dataset, rows)."""
     spark = store.spark
-    counts = []
-    for name, df in dashboard_datasets(run).items():
+
+    def publish(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         store.write(df.coalesce(1), f"dashboards/{name}", run.run_id, key="snapshot")
-        counts.append((name, store.read(f"dashboards/{name}", run.run_id, key="snapshot").count()))
+        return name, store.read(f"dashboards/{name}", run.run_id, key="snapshot").count()
+
+    # The datasets are small and independent: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(publish, dashboard_datasets(run).items()))
     return spark.createDataFrame(counts, "dataset string, rows long")
 
 

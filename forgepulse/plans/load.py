@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -35,9 +36,22 @@ class LoadRun:
     appended_rows: int | None = None
 
     def run(self, upto: int | None = None) -> "LoadRun":
-        """Run the steps in order; ``upto`` stops after that many (a simulated stop)."""
-        for _, step in self.steps[:upto]:
-            step()
+        """Run the load; ``upto`` runs only the first steps, in order (a simulated stop).
+
+        A full run stages the parsed rows, then writes the rejects and the
+        batch as concurrent Spark jobs (both only read the staged rows), then
+        commits.
+        """
+        if upto is not None:
+            for _, step in self.steps[:upto]:
+                step()
+            return self
+        steps = dict(self.steps)
+        steps["stage"]()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for future in [pool.submit(steps["rejects"]), pool.submit(steps["batch"])]:
+                future.result()
+        steps["commit"]()
         return self
 
     @property

@@ -16,6 +16,7 @@ the leaderboard state, as a leaderboard that doubles as its own counter does.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -127,7 +128,22 @@ class RefreshRun:
     steps: list[tuple[str, Callable[[], None]]] = field(default_factory=list)
 
     def run(self, upto: int | None = None) -> "RefreshRun":
-        for _, step in self.steps[:upto]:
+        """Run the refresh; ``upto`` runs only the first steps, in order (a simulated stop).
+
+        A full run writes the summary and the counter tables as concurrent
+        Spark jobs (they read only committed inputs and write their own
+        folders), then the marks, then the commit record.
+        """
+        if upto is not None:
+            for _, step in self.steps[:upto]:
+                step()
+            return self
+        tables = [step for name, step in self.steps if name not in ("gold_marks", "commit")]
+        last = [step for name, step in self.steps if name in ("gold_marks", "commit")]
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            for future in [pool.submit(step) for step in tables]:
+                future.result()
+        for step in last:
             step()
         return self
 
