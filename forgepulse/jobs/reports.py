@@ -109,3 +109,15 @@ def archive_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive hours in the fetched range that no run fetched."""
     use_utc(spark)
     return archives.archive_gaps(archives.archive_manifest(read_table(spark, tables_dir, "ingest_runs")))
+
+
+def repo_rename_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repository ids seen under more than one name, with each name's first and last event."""
+    use_utc(spark)
+    return reports.repo_rename_history(read_silver(spark, tables_dir))
+
+
+def org_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten organisations with most events and their share of all organisation events."""
+    use_utc(spark)
+    return reports.org_leaderboard(read_silver(spark, tables_dir))

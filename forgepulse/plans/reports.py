@@ -10,6 +10,7 @@ from forgepulse.functions.expressions import (
     archive_hour_from_name,
     is_bot,
 )
+from forgepulse.operators.counters import top_k
 from forgepulse.operators.parse import FIELD_PATHS, typed_event_columns, with_json_fields
 from forgepulse.schemas import SILVER_COLUMNS
 
@@ -280,3 +281,41 @@ def redelivery_report(raw: DataFrame, parsed: DataFrame, stored: DataFrame) -> D
         F.coalesce("event_ids", F.lit(0)).cast("long").alias("event_ids"),
         F.coalesce("stored_event_ids", F.lit(0)).cast("long").alias("stored_event_ids"),
     )
+
+
+def repo_rename_history(events: DataFrame) -> DataFrame:
+    """Repository ids seen under more than one name, one row per (id, name).
+
+    Leaderboards key repositories by name while the summary counts ids, so a
+    rename splits one repository across leaderboard rows; this report shows
+    where.  Names are compared exactly; repeats count.
+    """
+    per_name = (
+        events.where(F.col("repo_id").isNotNull() & F.col("repo_name").isNotNull())
+        .groupBy("repo_id", "repo_name")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.min("created_at").alias("first_seen"),
+            F.max("created_at").alias("last_seen"),
+        )
+    )
+    named = per_name.withColumn(
+        "names_for_repo", F.count(F.lit(1)).over(Window.partitionBy("repo_id")).cast("long")
+    )
+    return named.where(F.col("names_for_repo") > 1)
+
+
+def org_leaderboard(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` organisations with most events, with their share of all organisation events.
+
+    Organisations are identified by id and shown with the smallest login
+    seen; ties go by id ascending.
+    """
+    per_org = events.where(F.col("org_id").isNotNull()).groupBy("org_id").agg(
+        F.count(F.lit(1)).alias("event_count"), F.min("org_login").alias("org_login")
+    )
+    ranked = top_k(per_org, "org_id", k, share="percentage_of_org_events")
+    logins = per_org.select("org_id", "org_login")
+    return ranked.join(logins, "org_id").select(
+        "rank", "org_id", "org_login", "event_count", "percentage_of_org_events"
+    )

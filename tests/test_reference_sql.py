@@ -58,6 +58,8 @@ JOBS = {
     "archive_manifest": report_jobs.archive_manifest_job,
     "archive_coverage": report_jobs.archive_coverage_job,
     "archive_gaps": report_jobs.archive_gaps_job,
+    "repo_rename_history": report_jobs.repo_rename_history_job,
+    "org_leaderboard": report_jobs.org_leaderboard_job,
 }
 
 DATASETS = ["sf0.01", "odd"]
