@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.schemas import COPY_ORDER, SILVER_COLUMNS
+from forgepulse.schemas import COPY_ORDER
 
 
 def smallest_copy(df: DataFrame, key: str = "event_id", with_copies: bool = False) -> DataFrame:
@@ -62,7 +62,3 @@ def new_events(
         else:
             ids = ids.where(F.col(key).between(lo, hi))
     return parsed.join(ids, key, "left_anti").select(*parsed.columns)
-
-
-def silver_rows(df: DataFrame) -> DataFrame:
-    return df.select(*SILVER_COLUMNS)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgepulse.functions.expressions import to_long_strict, to_utc_timestamp_strict
-from forgepulse.schemas import SILVER_COLUMNS
 
 # Top-level fields read from each event.  Nested objects are kept as JSON text
 # so that an object of an unexpected shape never invalidates the whole record.
@@ -155,8 +154,3 @@ def with_reject_reason(parsed: DataFrame) -> DataFrame:
         F.col("event_id").isNull(), F.lit("bad_id")
     )
     return parsed.withColumn("reason", reason)
-
-
-def silver_columns(df: DataFrame) -> DataFrame:
-    """Project onto the nine stored event columns."""
-    return df.select(*SILVER_COLUMNS)
