@@ -51,25 +51,22 @@ def event_type_chart(distribution: DataFrame) -> DataFrame:
 def activity_heatmap(cells: DataFrame) -> DataFrame:
     """Weekday by hour matrix: seven rows, columns h0..h23, zero for empty cells.
 
-    The pivot values are listed up front, so Spark skips the extra job that
-    would otherwise discover them; a seven-row weekday frame is left-joined so
-    that weekdays without events still appear.
+    One aggregation over the (at most 168) cells with a conditional sum per
+    hour; a seven-row weekday frame is left-joined so that weekdays without
+    events still appear.
     """
     spark = cells.sparkSession
     days = spark.createDataFrame(
         [(i + 1, name) for i, name in enumerate(WEEKDAY_NAMES)],
         "day_of_week_index int, day_of_week_name string",
     )
-    pivoted = (
-        cells.groupBy("day_of_week_index")
-        .pivot("hour_of_day", list(range(24)))
-        .agg(F.sum("event_count"))
-    )
-    hours = [F.coalesce(F.col(str(h)), F.lit(0)).cast("long").alias(f"h{h}") for h in range(24)]
-    return (
-        F.broadcast(days)
-        .join(pivoted, "day_of_week_index", "left")
-        .select("day_of_week_index", "day_of_week_name", *hours)
+    hours = [
+        F.sum(F.when(F.col("hour_of_day") == h, F.col("event_count"))).alias(str(h)) for h in range(24)
+    ]
+    matrix = cells.groupBy("day_of_week_index").agg(*hours)
+    columns = [F.coalesce(F.col(str(h)), F.lit(0)).cast("long").alias(f"h{h}") for h in range(24)]
+    return days.join(matrix, "day_of_week_index", "left").select(
+        "day_of_week_index", "day_of_week_name", *columns
     )
 
 
