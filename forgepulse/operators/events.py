@@ -37,11 +37,34 @@ def id_range(df: DataFrame, key: str = "event_id") -> tuple[int | None, int | No
     return row["lo"], row["hi"]
 
 
+def id_ranges(df: DataFrame, key: str = "event_id", max_ranges: int = 64) -> list[tuple[int, int]]:
+    """At most ``max_ranges`` + 1 closed ranges that together cover every ``key`` of ``df``.
+
+    The span is cut into equal buckets and each non-empty bucket contributes
+    its own least and greatest key, so a few late events with old ids add a
+    few narrow ranges instead of widening one range over all of history.
+    Two small aggregations; the result size is bounded by ``max_ranges``.
+    """
+    lo, hi = id_range(df, key)
+    if lo is None:
+        return []
+    width = max(1, (hi - lo) // max_ranges + 1)
+    bucket = F.call_function("div", F.col(key) - F.lit(lo), F.lit(width))
+    rows = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(bucket.alias("b"))
+        .agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+        .collect()
+    )
+    return sorted((r["lo"], r["hi"]) for r in rows)
+
+
 def new_events(
     parsed: DataFrame,
     stored: DataFrame | None,
     key: str = "event_id",
     bounds: tuple[int | None, int | None] | None = None,
+    ranges: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Parsed rows whose ``key`` is not yet stored (a left anti join).
 
@@ -50,7 +73,9 @@ def new_events(
     ``bounds`` (the least and greatest key of ``parsed``) is given, the stored
     side is restricted to that range first; this is exact and lets Parquet
     statistics skip files of old ids, so the join does not grow with history.
-    The stored side is never forced to broadcast: it grows with the data.
+    ``ranges`` (from :func:`id_ranges`) restricts it to several ranges, pushed
+    to the Parquet scan as one disjunction.  The stored side is never forced
+    to broadcast: it grows with the data.
     """
     if stored is None:
         return parsed
@@ -61,4 +86,9 @@ def new_events(
             ids = ids.limit(0)
         else:
             ids = ids.where(F.col(key).between(lo, hi))
+    if ranges is not None:
+        keep = F.lit(False)
+        for lo, hi in ranges:
+            keep = keep | F.col(key).between(lo, hi)
+        ids = ids.where(keep)
     return parsed.join(ids, key, "left_anti").select(*parsed.columns)

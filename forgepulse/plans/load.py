@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forgepulse.operators.events import id_range, new_events, smallest_copy
+from forgepulse.operators.events import id_ranges, new_events, smallest_copy
 from forgepulse.functions.expressions import to_long_strict
 from forgepulse.operators.parse import parse_events, with_json_fields, with_reject_reason
 from forgepulse.plans.store import EventStore
@@ -72,8 +72,9 @@ def plan_load(store: EventStore, raw: DataFrame, payload_col: str = "payload") -
     2. Write rows with no usable event id to the rejects output.
     3. Keep the smallest copy per event id, drop ids already stored in the
        base table or an earlier committed load, and write the rest as this
-       load's batch.  The stored ids are first restricted to the batch's id
-       range, which is exact and lets old files be skipped.
+       load's batch.  The stored ids are first restricted to a bounded set of
+       id ranges covering the batch, which is exact and lets Parquet skip the
+       files and row groups of ids the batch cannot match.
     4. Commit the batch with its row count.
 
     A replay (after a stop at any step, or of a finished load) reuses the
@@ -108,8 +109,8 @@ def plan_load(store: EventStore, raw: DataFrame, payload_col: str = "payload") -
 
     def write_batch() -> None:
         candidates = smallest_copy(staged().where(F.col("reason").isNull()))
-        bounds = id_range(candidates)
-        fresh = new_events(candidates, store.silver(before=n), bounds=bounds)
+        ranges = id_ranges(staged().where(F.col("reason").isNull()))
+        fresh = new_events(candidates, store.silver(before=n), ranges=ranges)
         store.write(fresh.select(*SILVER_COLUMNS), "silver", n)
 
     def commit() -> None:
