@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.operators.parse import parse_events
+from forgepulse.operators.parse import parse_events, rejected_events
 from forgepulse.plans import reports
 from forgepulse.session import use_utc
 from forgepulse.sources import archives
@@ -121,3 +121,9 @@ def org_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten organisations with most events and their share of all organisation events."""
     use_utc(spark)
     return reports.org_leaderboard(read_silver(spark, tables_dir))
+
+
+def load_rejects_by_reason_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw records per archive file and reason."""
+    use_utc(spark)
+    return reports.rejects_by_reason(rejected_events(read_raw(spark, tables_dir)))

@@ -319,3 +319,8 @@ def org_leaderboard(events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.join(logins, "org_id").select(
         "rank", "org_id", "org_login", "event_count", "percentage_of_org_events"
     )
+
+
+def rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """Rejected raw records per archive file and reason, to find broken archives."""
+    return rejects.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))

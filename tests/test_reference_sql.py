@@ -60,6 +60,7 @@ JOBS = {
     "archive_gaps": report_jobs.archive_gaps_job,
     "repo_rename_history": report_jobs.repo_rename_history_job,
     "org_leaderboard": report_jobs.org_leaderboard_job,
+    "load_rejects_by_reason": report_jobs.load_rejects_by_reason_job,
 }
 
 DATASETS = ["sf0.01", "odd"]
