@@ -5,7 +5,6 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.plans import graph, learning, sketches
