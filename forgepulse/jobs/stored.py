@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -207,12 +208,19 @@ def gold_refresh_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     single = plan_refresh(store, inputs, stamp, area="gold").run()
     expected = _gold_state(single)
     writes = len(single.steps) - 1
-    for k in range(1, writes + 1):
+
+    def stop_and_rerun(k: int) -> bool:
+        # Each scenario uses a gold area of its own, so they can run as concurrent jobs.
         area = f"gold_stop_{k}"
         plan_refresh(store, inputs, stamp, area=area).run(upto=k)
         rerun = plan_refresh(store, inputs, stamp, area=area).run()
-        if rerun.run_id != single.run_id or _gold_state(rerun) != expected:
-            raise RuntimeError(f"gold refresh stopped after write {k} did not converge to one run")
+        return rerun.run_id == single.run_id and _gold_state(rerun) == expected
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        results = list(pool.map(stop_and_rerun, range(1, writes + 1)))
+    failed = [k for k, ok in zip(range(1, writes + 1), results) if not ok]
+    if failed:
+        raise RuntimeError(f"gold refresh stopped after writes {failed} did not converge to one run")
     return single.table("gold_marks")
 
 
