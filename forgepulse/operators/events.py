@@ -37,26 +37,31 @@ def id_range(df: DataFrame, key: str = "event_id") -> tuple[int | None, int | No
     return row["lo"], row["hi"]
 
 
-def id_ranges(df: DataFrame, key: str = "event_id", max_ranges: int = 64) -> list[tuple[int, int]]:
-    """At most ``max_ranges`` + 1 closed ranges that together cover every ``key`` of ``df``.
+def id_ranges(
+    df: DataFrame, key: str = "event_id", max_ranges: int = 256, width: int = 1 << 20
+) -> list[tuple[int, int]]:
+    """Closed ranges, at most ``max_ranges``, that together cover every ``key`` of ``df``.
 
-    The span is cut into equal buckets and each non-empty bucket contributes
-    its own least and greatest key, so a few late events with old ids add a
-    few narrow ranges instead of widening one range over all of history.
-    Two small aggregations; the result size is bounded by ``max_ranges``.
+    Keys are grouped into fixed buckets of ``width`` ids and each non-empty
+    bucket contributes its own least and greatest key, so a few late events
+    with old ids add a few narrow ranges instead of widening one range over
+    all of history.  One aggregation, whose result reaching the driver is
+    capped at ``max_ranges`` + 1 rows; a batch scattered over more buckets
+    falls back to the single range from its least to its greatest key.
     """
-    lo, hi = id_range(df, key)
-    if lo is None:
-        return []
-    width = max(1, (hi - lo) // max_ranges + 1)
-    bucket = F.call_function("div", F.col(key) - F.lit(lo), F.lit(width))
+    bucket = F.call_function("div", F.col(key), F.lit(width))
     rows = (
         df.where(F.col(key).isNotNull())
         .groupBy(bucket.alias("b"))
         .agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+        .orderBy("b")
+        .limit(max_ranges + 1)
         .collect()
     )
-    return sorted((r["lo"], r["hi"]) for r in rows)
+    if len(rows) <= max_ranges:
+        return [(r["lo"], r["hi"]) for r in rows]
+    lo, hi = id_range(df, key)
+    return [(lo, hi)]
 
 
 def new_events(
