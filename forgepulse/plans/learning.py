@@ -170,7 +170,8 @@ def forecast_hourly_volume(series: DataFrame, spec: ForecastSpec = ForecastSpec(
     of the series, scaled by the ratio of the last week's volume to the
     lookback mean (a simple level adjustment).
     """
-    last = series.agg(F.max("hour_start")).scalar()
+    # The last observed hour is read once (one small aggregation) and used as a literal.
+    last = F.lit(series.agg(F.max("hour_start")).first()[0]).cast("timestamp")
     start = last - F.expr(f"INTERVAL {spec.lookback_days} DAYS")
     recent = series.where(F.col("hour_start") > start)
     kind = F.dayofweek("hour_start").isin(1, 7)
