@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgepulse.llm.common import running_total
+from forgepulse.llm.common import materialize, running_total
 from forgepulse.sources.tables import read_table
 
 #: numpy draws hypergeometric counts only from populations below this.
@@ -79,7 +79,7 @@ def shuffled_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataF
     docs = read_table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(F.coalesce(F.col("text"), F.lit(""))) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
     )
-    return shuffle_to_shards(docs, shards).select(
+    return shuffle_to_shards(materialize(docs, "shard-rows"), shards).select(
         "document.doc_id",
         "document.size",
         "document.text_crc32",
