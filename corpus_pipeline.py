@@ -18,7 +18,7 @@ from forgepulse.llm.toxicity import fit_on_labels, toxicity
 from forgepulse.sources.tables import read_table
 
 #: Documents this likely to be toxic go.
-TOXIC = 0.3
+TOXIC = 0.4
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -82,9 +82,12 @@ class WindowScorer:
 
 
 def _evidence(hits: np.ndarray, total: np.ndarray, toxic_rate: float, ordinary_rate: float) -> np.ndarray:
-    """Log likelihood ratio of the hits under the two rates, kept within bounds."""
+    """Log likelihood ratio of the hits under the two rates, kept within bounds.
+
+    Without a hit it is the lowest, so that a short or empty text isn't suspect for want of words.
+    """
     each = np.log(toxic_rate / ordinary_rate)
-    return np.clip(hits * each - total * (toxic_rate - ordinary_rate), -8, 8)
+    return np.where(hits > 0, np.clip(hits * each - total * (toxic_rate - ordinary_rate), -4, 8), -4)
 
 
 def _log_odds(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
