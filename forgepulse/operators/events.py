@@ -13,9 +13,8 @@ def smallest_copy(df: DataFrame, key: str = "event_id", with_copies: bool = Fals
 
     Copies are compared column by column in the order of ``COPY_ORDER`` with
     NULL below any value and text by code point (UTF-8 byte order), so the
-    choice does not depend on row order or on how the input is split.  This
-    is a hash aggregation with a partial (map-side) step; event ids are near
-    unique, so no key is hot.
+    choice does not depend on row order or on how the input is split.  Copies
+    are reduced before the shuffle; event ids are near unique, so no key is hot.
     """
     picked = (
         df.where(F.col(key).isNotNull())
@@ -31,66 +30,41 @@ def smallest_copy(df: DataFrame, key: str = "event_id", with_copies: bool = Fals
     return picked.select(*cols)
 
 
-def id_range(df: DataFrame, key: str = "event_id") -> tuple[int | None, int | None]:
-    """Least and greatest ``key`` in ``df`` (one small aggregation)."""
-    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    return row["lo"], row["hi"]
+def id_ranges(df: DataFrame, key: str = "event_id", buckets: int = 64) -> list[tuple[int, int]]:
+    """Closed ranges, at most ``buckets``, that together cover every ``key`` of ``df``.
 
-
-def id_ranges(
-    df: DataFrame, key: str = "event_id", max_ranges: int = 256, width: int = 1 << 20
-) -> list[tuple[int, int]]:
-    """Closed ranges, at most ``max_ranges``, that together cover every ``key`` of ``df``.
-
-    Keys are grouped into fixed buckets of ``width`` ids and each non-empty
-    bucket contributes its own least and greatest key, so a few late events
-    with old ids add a few narrow ranges instead of widening one range over
-    all of history.  One aggregation, whose result reaching the driver is
-    capped at ``max_ranges`` + 1 rows; a batch scattered over more buckets
-    falls back to the single range from its least to its greatest key.
+    The span from the least to the greatest key is cut into equal buckets, and
+    each non-empty one contributes its own least and greatest key.  A few late
+    events with old ids add a few narrow ranges instead of widening one range
+    over all of history.
     """
-    bucket = F.call_function("div", F.col(key), F.lit(width))
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(bucket.alias("b"))
-        .agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
-        .orderBy("b")
-        .limit(max_ranges + 1)
-        .collect()
-    )
-    if len(rows) <= max_ranges:
-        return [(r["lo"], r["hi"]) for r in rows]
-    lo, hi = id_range(df, key)
-    return [(lo, hi)]
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return []
+    bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit((hi - lo) / buckets or 1.0))
+    rows = df.where(F.col(key).isNotNull()).groupBy(F.least(bucket, F.lit(buckets - 1))).agg(F.min(key), F.max(key)).collect()
+    return sorted((lo, hi) for _, lo, hi in rows)
 
 
 def new_events(
     parsed: DataFrame,
     stored: DataFrame | None,
     key: str = "event_id",
-    bounds: tuple[int | None, int | None] | None = None,
     ranges: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Parsed rows whose ``key`` is not yet stored (a left anti join).
 
     A NULL key never matches, so such rows are kept.  ``stored`` may be
-    ``None`` when no stored table exists yet: then every row is new.  When
-    ``bounds`` (the least and greatest key of ``parsed``) is given, the stored
-    side is restricted to that range first; this is exact and lets Parquet
-    statistics skip files of old ids, so the join does not grow with history.
-    ``ranges`` (from :func:`id_ranges`) restricts it to several ranges, pushed
-    to the Parquet scan as one disjunction.  The stored side is never forced
-    to broadcast: it grows with the data.
+    ``None`` when no stored table exists yet: then every row is new.
+    ``ranges`` (from :func:`id_ranges`) restricts the stored side to ranges
+    that cover ``parsed``, pushed to the Parquet scan as one disjunction; this
+    is exact and lets statistics skip files of old ids, so the join does not
+    grow with history.  The stored side is never forced to broadcast: it grows
+    with the data.
     """
     if stored is None:
         return parsed
     ids = stored.select(key).where(F.col(key).isNotNull())
-    if bounds is not None:
-        lo, hi = bounds
-        if lo is None:
-            ids = ids.limit(0)
-        else:
-            ids = ids.where(F.col(key).between(lo, hi))
     if ranges is not None:
         keep = F.lit(False)
         for lo, hi in ranges:

@@ -8,16 +8,17 @@ from pyspark.sql import types as T
 
 from forgepulse.functions.expressions import to_long_strict, to_utc_timestamp_strict
 
-# Top-level fields read from each event.  Nested objects are kept as JSON text
-# so that an object of an unexpected shape never invalidates the whole record.
+# Fields read from each event; ids, names and times stay text until they are checked.
+_TEXT = T.StringType()
 _EVENT_FIELDS = T.StructType(
-    [T.StructField(name, T.StringType()) for name in ("id", "type", "created_at", "actor", "repo", "org")]
-    + [T.StructField("_corrupt", T.StringType())]
-)
-_NESTED_FIELDS = T.StructType(
-    [T.StructField(name, T.StringType()) for name in ("id", "login", "name", "_corrupt")]
+    [T.StructField(name, _TEXT) for name in ("id", "type", "created_at")]
+    + [
+        T.StructField(name, T.StructType([T.StructField("id", _TEXT), T.StructField(label, _TEXT)]))
+        for name, label in (("actor", "login"), ("repo", "name"), ("org", "login"))
+    ]
 )
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+_WRAPPED = T.StructType([T.StructField("events", T.ArrayType(_EVENT_FIELDS)), T.StructField("end", T.BooleanType())])
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The JSON paths behind each stored column, in the order the payload quality report lists them.
 FIELD_PATHS = [
@@ -38,62 +39,29 @@ def drop_null_payloads(raw: DataFrame, payload_col: str = "payload") -> DataFram
     return raw.where(F.col(payload_col).isNotNull())
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the input has fewer splits than cores.
-
-    JSON parsing is the costliest step per row.  A few large files (or
-    unsplittable gzip archives) give fewer tasks than cores; then a
-    round-robin repartition of the needed columns pays for itself.  At scale
-    the input splits outnumber the cores and nothing is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_json_fields(df: DataFrame, payload_col: str = "payload", name: str = "_f") -> DataFrame:
     """Add a struct column ``name`` with the raw text of every needed field.
 
-    The struct also carries ``is_object``.  The payload is tokenised by one
-    ``from_json`` in a projection of its own: the parsed value is referenced
-    by every field, so Catalyst keeps that projection instead of inlining
-    (and re-parsing) it per field, and the parser skips the unneeded nested
-    ``payload`` object.  A record counts as an object only when it starts
-    with ``{`` and parsed cleanly, so truncated text yields no partial
-    fields.  Nested objects are parsed from their own (small) text, so one of
-    an unexpected shape never invalidates the whole record.
+    The struct also carries ``is_object``.  Spark's parser stops after the
+    first value and ignores what follows, so the payload is parsed as the only
+    element of a list with a marker behind it: text that is cut off, or that
+    has anything before or after the object, never reaches the marker.  The
+    parsed value is referenced by every field, so Catalyst keeps its projection
+    instead of parsing again per field.  A nested field of another shape, such
+    as a string that holds an object, is NULL and leaves the others as they are.
     """
-    top = F.col("_top")
-    parsed = spread_for_parsing(df).withColumn("_top", F.from_json(F.col(payload_col), _EVENT_FIELDS, _PARSE_OPTIONS))
-    flagged = parsed.withColumn(
-        "_obj",
-        top.isNotNull() & top["_corrupt"].isNull() & F.startswith(F.ltrim(F.col(payload_col)), F.lit("{")),
-    )
-    nested = flagged.select(
-        "*",
-        *[
-            F.from_json(top[obj], _NESTED_FIELDS, _PARSE_OPTIONS).alias(f"_{obj}")
-            for obj in ("actor", "repo", "org")
-        ],
-    )
-    texts = {
-        "id": top["id"],
-        "type": top["type"],
-        "created_at": top["created_at"],
-        "actor.id": F.col("_actor.id"),
-        "actor.login": F.col("_actor.login"),
-        "repo.id": F.col("_repo.id"),
-        "repo.name": F.col("_repo.name"),
-        "org.id": F.col("_org.id"),
-        "org.login": F.col("_org.login"),
-    }
-    is_object = F.col("_obj")
-    fields = F.struct(
-        is_object.alias("is_object"),
-        *[F.when(is_object, texts[p]).alias(p.replace(".", "_")) for p in FIELD_PATHS],
-    )
-    return nested.withColumn(name, fields).drop("_top", "_obj", "_actor", "_repo", "_org")
+    wrapped = F.concat(F.lit('{"events":['), F.col(payload_col), F.lit('],"end":true}'))
+    parsed = df.withColumn("_top", F.from_json(wrapped, _WRAPPED, _PARSE_OPTIONS))
+    event = F.get(F.col("_top.events"), F.lit(0))
+    is_object = F.coalesce(F.col("_top.end") & (F.size("_top.events") == 1) & event.isNotNull(), F.lit(False))
+
+    def text(path: str) -> Column:
+        value = event
+        for part in path.split("."):
+            value = value[part]
+        return F.when(is_object, value).alias(path.replace(".", "_"))
+
+    return parsed.withColumn(name, F.struct(is_object.alias("is_object"), *map(text, FIELD_PATHS))).drop("_top")
 
 
 def typed_event_columns(fields: Column) -> list[Column]:

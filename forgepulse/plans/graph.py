@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.operators.components import connected_components
+
 
 def actor_repo_edges(events: DataFrame) -> DataFrame:
     """Distinct (actor_id, repo_id) pairs with both ids present."""
@@ -22,37 +24,19 @@ def actor_repo_edges(events: DataFrame) -> DataFrame:
     )
 
 
-def repo_components(events: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def repo_components(events: DataFrame) -> DataFrame:
     """Connected components of repositories linked by shared actors.
 
-    Min-label propagation over the bipartite graph: each round every actor
-    takes the smallest label of its repositories and every repository the
-    smallest label of its actors.  It stops when no label changes, which is
-    exact; ``max_rounds`` only guards against a bug and raises when hit.
-    Repositories without any actor are components of their own.
+    Each actor links its repositories to the smallest of them, which joins the
+    same repositories as all pairs would.  Repositories without any actor are
+    components of their own.
     """
-    edges = actor_repo_edges(events).checkpoint()
+    edges = actor_repo_edges(events)
+    lowest = edges.groupBy("actor_id").agg(F.min("repo_id").alias("lowest"))
+    groups = connected_components(edges.join(lowest, "actor_id").select("repo_id", "lowest"), "repo_id", "lowest")
     nodes = events.where(F.col("repo_id").isNotNull()).select("repo_id").distinct()
-    labels = edges.select("repo_id").distinct().withColumn("label", F.col("repo_id")).checkpoint()
-    for _ in range(max_rounds):
-        actor_label = edges.join(labels, "repo_id").groupBy("actor_id").agg(F.min("label").alias("label"))
-        proposed = edges.join(actor_label, "actor_id").groupBy("repo_id").agg(F.min("label").alias("new"))
-        labels = (
-            labels.join(proposed, "repo_id", "left")
-            .select(
-                "repo_id",
-                F.least("label", F.coalesce("new", "label")).alias("label"),
-                F.coalesce(F.col("new") < F.col("label"), F.lit(False)).alias("changed"),
-            )
-            .checkpoint()
-        )
-        if labels.where("changed").isEmpty():
-            break
-        labels = labels.drop("changed")
-    else:
-        raise RuntimeError("component labels did not converge")
-    assigned = nodes.join(labels, "repo_id", "left").select(
-        "repo_id", F.coalesce("label", "repo_id").alias("component_id")
+    assigned = nodes.join(groups, F.col("repo_id") == F.col("node"), "left").select(
+        "repo_id", F.coalesce("component", "repo_id").alias("component_id")
     )
     sizes = assigned.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return assigned.join(sizes, "component_id").select("repo_id", "component_id", "component_size")
@@ -94,7 +78,7 @@ def actor_repo_pagerank(
     )
     n = actor_deg.count() + repo_deg.count()
     n_edges = weighted.count()
-    base = (1.0 - damping) / n
+    base = (1.0 - damping) / max(n, 1)  # no nodes, no rows
 
     def half_sweep(src: DataFrame, src_key: str, weight: str, dst_key: str) -> DataFrame:
         flow = weighted.join(src, src_key).groupBy(dst_key).agg(
@@ -106,7 +90,7 @@ def actor_repo_pagerank(
         return half_sweep(half_sweep(actors, "actor_id", "wa", "repo_id"), "repo_id", "wr", "actor_id")
 
     # Start between the uniform and the degree-proportional distribution.
-    start = F.lit(base) + F.lit(damping) * F.col("actor_deg") / F.lit(2.0 * n_edges)
+    start = F.lit(base) + F.lit(damping) * F.col("actor_deg") / F.lit(2.0 * max(n_edges, 1))
     current = actor_deg.select("actor_id", start.alias("score")).checkpoint()
 
     rho = damping * damping

@@ -55,8 +55,8 @@ def actor_features(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) ->
         F.avg(((hour < 7) | (hour >= 22)).cast("double")).alias("night_share"),
         F.avg(dow.isin(1, 7).cast("double")).alias("weekend_share"),
         F.stddev_pop(hour.cast("double")).alias("hour_spread"),
-        F.avg((F.col("event_type") == "PushEvent").cast("double")).alias("push_share"),
-        F.avg((F.col("event_type") == "CreateEvent").cast("double")).alias("create_share"),
+        F.coalesce(F.avg((F.col("event_type") == "PushEvent").cast("double")), F.lit(0.0)).alias("push_share"),
+        F.coalesce(F.avg((F.col("event_type") == "CreateEvent").cast("double")), F.lit(0.0)).alias("create_share"),
         F.max(F.struct("created_at", "actor_login"))["actor_login"].alias("actor_login"),
     )
     login = F.coalesce(F.col("actor_login"), F.lit(""))
@@ -147,8 +147,9 @@ def hourly_type_series(events: DataFrame) -> DataFrame:
     expands to the span with ``sequence`` (one generated row per hour), and
     the counts are left-joined in, so no two large inputs are paired.
     """
+    # a struct equals another whose field is null too, so the null type joins like any other
     timed = events.where(F.col("created_at").isNotNull()).select(
-        "event_type", F.date_trunc("hour", "created_at").alias("hour_start")
+        F.struct("event_type").alias("event_type"), F.date_trunc("hour", "created_at").alias("hour_start")
     )
     counts = timed.groupBy("event_type", "hour_start").agg(F.count(F.lit(1)).alias("events"))
     lo = counts.agg(F.min("hour_start")).scalar()
@@ -158,7 +159,7 @@ def hourly_type_series(events: DataFrame) -> DataFrame:
         "event_type", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
     )
     return grid.join(counts, ["event_type", "hour_start"], "left").select(
-        "event_type", "hour_start", F.coalesce("events", F.lit(0)).cast("long").alias("events")
+        "event_type.event_type", "hour_start", F.coalesce("events", F.lit(0)).cast("long").alias("events")
     )
 
 
@@ -173,6 +174,7 @@ def forecast_hourly_volume(series: DataFrame, spec: ForecastSpec = ForecastSpec(
     # The last observed hour is read once (one small aggregation) and used as a literal.
     last = F.lit(series.agg(F.max("hour_start")).first()[0]).cast("timestamp")
     start = last - F.expr(f"INTERVAL {spec.lookback_days} DAYS")
+    series = series.withColumn("event_type", F.struct("event_type"))
     recent = series.where(F.col("hour_start") > start)
     kind = F.dayofweek("hour_start").isin(1, 7)
     profile = recent.groupBy(
@@ -206,7 +208,7 @@ def forecast_hourly_volume(series: DataFrame, spec: ForecastSpec = ForecastSpec(
         slots.join(profile, ["event_type", "hod", "weekend"], "left")
         .join(level, "event_type", "left")
         .select(
-            "event_type",
+            "event_type.event_type",
             "hour_start",
             (F.coalesce("slot_mean", F.lit(0.0)) * F.coalesce("level", F.lit(1.0))).alias("forecast"),
         )

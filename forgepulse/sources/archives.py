@@ -2,18 +2,27 @@
 
 Archives are named by UTC hour, ``YYYY-MM-DD-H.json.gz`` (hour not padded),
 and each run fetches the same hour one calendar month back (day clamped to
-the month's end).  Reading uses Spark's text source: gzip is decompressed by
-extension, one task per file (gzip does not split), and the file name comes
-from the ``_metadata`` column.
+the month's end).  Gzip does not split, so each archive is read by one task,
+which stages it only if it is whole.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
+import zlib
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.expressions import archive_name, month_back
 
+#: Bytes decompressed at a time.
+BLOCK = 1 << 20
+
 
 def archive_manifest(runs: DataFrame, months_back: int = 1) -> DataFrame:
     """One row per run: the archive hour it fetches and that archive's file name."""
@@ -56,6 +65,53 @@ def archive_gaps(manifest: DataFrame) -> DataFrame:
     )
 
 
+def _is_whole(content: bytes) -> bool:
+    """Whether the bytes are complete gzip members to their end."""
+    at, size = 0, len(content)
+    while at < size:
+        member = zlib.decompressobj(31)
+        try:
+            while not member.eof:
+                block = content[at : at + BLOCK]
+                if not block:
+                    return False
+                member.decompress(block, BLOCK)
+                while member.unconsumed_tail and not member.eof:
+                    member.decompress(member.unconsumed_tail, BLOCK)
+                at += len(block) - len(member.unused_data)
+        except zlib.error:
+            return False
+    return size > 0
+
+
+def _lines(content: bytes) -> Iterator[bytes]:
+    with gzip.open(io.BytesIO(content)) as lines:
+        for line in lines:
+            yield line.removesuffix(b"\n")
+
+
+def archive_lines(files: DataFrame) -> DataFrame:
+    """Lines of whole gzip archives: ``file_name``, ``line``; and one row with a NULL line per broken one.
+
+    ``files`` has a file's ``path`` and ``content``, from a batch or a stream.
+    An archive is first decompressed to its end.  One that is cut off, damaged,
+    empty or no gzip gives no part of its lines.  Lines end at a line feed and
+    are otherwise kept as they are.  Only the compressed bytes and a block of
+    lines are held at a time.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+                name = path.rsplit("/", 1)[-1]
+                lines = _lines(content) if _is_whole(content) else iter([None])
+                while block := list(islice(lines, 10_000)):
+                    texts = [None if line is None else line.decode("utf-8", "replace") for line in block]
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(block)), pa.array(texts, pa.string())], ["file_name", "line"])
+
+    return files.select("path", "content").mapInArrow(read, "file_name string, line string")
+
+
 def list_archives(spark: SparkSession, folder: str, pattern: str = "*.json.gz") -> DataFrame:
     """Archive files in ``folder``: path, base name and size, without reading contents."""
     listing = (
@@ -69,18 +125,15 @@ def list_archives(spark: SparkSession, folder: str, pattern: str = "*.json.gz")
     )
 
 
-def read_archives(spark: SparkSession, paths: list[str], ignore_corrupt: bool = True) -> DataFrame:
-    """One row per line of the given gzip JSON-lines archives: ``file_name``, ``line``.
+def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per line of the whole archives among ``paths``: ``file_name``, ``line``."""
+    return _read_with_broken(spark, paths).where(F.col("line").isNotNull())
 
-    Lines are kept byte for byte apart from the line ending; repeated lines
-    stay.  With ``ignore_corrupt`` an unreadable gzip contributes its readable
-    prefix instead of failing the job.
-    """
+
+def _read_with_broken(spark: SparkSession, paths: list[str]) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], "file_name string, line string")
-    reader = spark.read.option("ignoreCorruptFiles", str(ignore_corrupt).lower())
-    lines = reader.text(paths)
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    return archive_lines(spark.read.format("binaryFile").load(paths))
 
 
 def stage_bronze(lines: DataFrame) -> DataFrame:
@@ -89,11 +142,7 @@ def stage_bronze(lines: DataFrame) -> DataFrame:
 
 
 def ingest_hourly_archives(
-    spark: SparkSession,
-    runs: DataFrame,
-    folder: str,
-    months_back: int = 1,
-    partitions: int | None = None,
+    spark: SparkSession, runs: DataFrame, folder: str, months_back: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Stage the archives the runs ask for as bronze records.
 
@@ -101,24 +150,18 @@ def ingest_hourly_archives(
     listed once (names and sizes only) and joined to the distinct wanted names,
     so an archive wanted by several runs is read once and runs whose archive
     is absent are skipped.  The list of files to read is bounded by the
-    number of distinct archive hours, not by the data.  Gzip files do not
-    split, so the lines are spread over ``partitions`` tasks before any
-    parsing downstream.
+    number of distinct archive hours, not by the data.  An archive is one task
+    to read, so its lines are then spread over the cluster for parsing.
 
-    Returns (bronze records, report of wanted archives with status
-    ``'read'`` or ``'missing'``).
+    Returns (bronze records, report of wanted archives with status ``'read'``,
+    ``'unreadable'`` or ``'missing'``).  No part of an unreadable archive is staged.
+    Spark's listing leaves out files of no bytes, so they count as missing.
     """
     wanted = archive_manifest(runs, months_back).groupBy("file_name").agg(F.count(F.lit(1)).alias("runs"))
-    present = list_archives(spark, folder)
-    status = wanted.join(present, "file_name", "left").select(
-        "file_name",
-        "runs",
-        "path",
-        "size_bytes",
-        F.when(F.col("path").isNull(), F.lit("missing")).otherwise(F.lit("read")).alias("status"),
-    )
-    paths = [r["path"] for r in status.where(F.col("path").isNotNull()).select("path").collect()]
-    bronze = stage_bronze(read_archives(spark, paths))
-    if partitions:
-        bronze = bronze.repartition(partitions)
-    return bronze, status.drop("path")
+    found = wanted.join(list_archives(spark, folder), "file_name", "left")
+    paths = [r["path"] for r in found.where(F.col("path").isNotNull()).select("path").collect()]
+    lines = _read_with_broken(spark, paths)
+    broken = lines.where(F.col("line").isNull()).select("file_name", F.lit(True).alias("broken"))
+    status = F.when(F.col("path").isNull(), "missing").when(F.col("broken"), "unreadable").otherwise("read")
+    report = found.join(broken, "file_name", "left").select("file_name", "runs", "size_bytes", status.alias("status"))
+    return stage_bronze(lines.where(F.col("line").isNotNull()).hint("rebalance")), report

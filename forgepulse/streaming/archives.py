@@ -1,7 +1,6 @@
 """Pick up hourly archives as they land and stage their lines as bronze records.
 
-A text file stream over the landing folder (gzip is decompressed by
-extension) writes to a Parquet file sink.  The checkpoint records which
+A file stream over the landing folder writes to a Parquet file sink.  The checkpoint records which
 files each epoch read and the sink's commit log which output files are
 final, so after any stop and restart every line is staged exactly once and
 readers of the sink folder only see committed files.  A file rewritten under
@@ -14,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forgepulse.sources.archives import archive_lines, stage_bronze
+
 
 def archive_line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of newly arrived ``*.json.gz`` archives as bronze records."""
-    reader = spark.readStream.format("text").option("pathGlobFilter", "*.json.gz")
+    """Lines of newly arrived ``*.json.gz`` archives as bronze records; broken archives are passed over."""
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(columns).option("pathGlobFilter", "*.json.gz")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    lines = reader.load(folder)
-    return lines.select(
-        F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("payload")
-    )
+    return stage_bronze(archive_lines(reader.load(folder)).where(F.col("line").isNotNull()))
 
 
 def start_archive_ingest(

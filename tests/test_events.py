@@ -15,16 +15,15 @@ def covered(ranges, i):
 def test_ranges_cover_every_id_and_skip_gaps(spark):
     ids = [5, 7, 1 << 21, (1 << 21) + 3, 10 * (1 << 20), None, -4]
     ranges = id_ranges(ids_frame(spark, ids))
-    assert all(covered(ranges, i) for i in ids if i is not None)
-    assert not covered(ranges, 1 << 20) and not covered(ranges, 5 * (1 << 20))
-    # Integer division truncates toward zero, so -4 shares the bucket of 5 and 7.
     assert ranges == [(-4, 7), (1 << 21, (1 << 21) + 3), (10 * (1 << 20), 10 * (1 << 20))]
 
 
-def test_scattered_ids_fall_back_to_one_range(spark):
-    ids = [k * (1 << 20) for k in range(10)]
-    assert id_ranges(ids_frame(spark, ids), max_ranges=3) == [(0, 9 * (1 << 20))]
-    assert id_ranges(ids_frame(spark, [])) == []
+def test_ranges_are_bounded_for_any_ids(spark):
+    ids = [k * (1 << 40) for k in range(500)]
+    ranges = id_ranges(ids_frame(spark, ids), buckets=8)
+    assert len(ranges) == 8 and all(covered(ranges, i) for i in ids)
+    assert id_ranges(ids_frame(spark, [3, 3])) == [(3, 3)]
+    assert id_ranges(ids_frame(spark, [None])) == []
 
 
 def test_anti_join_with_ranges_equals_plain_anti_join(spark):

@@ -85,3 +85,20 @@ def test_parse_reads_only_needed_columns(spark, sf001, capsys):
     assert "ReadSchema: struct<payload:string>" in plan
     assert "PushedFilters: [IsNotNull(payload)]" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_only_one_complete_object_is_an_event(spark):
+    good = ['{"id":"1"}', '\n {"id":"1"} \t', '{"id":1,"actor":"x","repo":[1]}', '{"id":"1","payload":{"a":[{"b":"}"}]}}']
+    # deliberately corrupted text, made up for the test
+    bad = [
+        '{"id":"1"} trailing', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id":"1"}]', "{'id':'3'}", '{"id":"8","x":NaN}',
+        '{"id":"1"', "", "[]", "null", '"{}"', '[{"id":"1"}]', "not json", "1",
+    ]
+    rows = parse_events(spark.createDataFrame(list(enumerate(good + bad)), "raw_id long, payload string")).collect()
+    assert {r.raw_id: r.event_id for r in rows} == {k: 1 if k < len(good) else None for k in range(len(good + bad))}
+
+
+def test_a_quoted_object_is_no_object(spark):
+    payload = '{"id":"1","actor":"{\\"id\\":9}","repo":{"id":3,"name":"r"},"org":{"id":{"a":1},"login":"o"}}'
+    row = parse_events(spark.createDataFrame([(1, payload)], "raw_id long, payload string")).first()
+    assert (row.event_id, row.actor_id, row.repo_id, row.repo_name, row.org_login) == (1, None, 3, "r", "o")
