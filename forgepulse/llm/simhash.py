@@ -87,11 +87,12 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
 
     Every fingerprint emits all variants within half the distance.  Two within
     the distance share one, and all that share one are within the distance of
-    each other, so it is enough to link each to the next: no group is paired
-    out, and none is larger than one ball.
+    each other, so it is enough to link each to the smallest: no group is
+    paired out, and none is larger than one ball.
     """
     variants = prints.select("fp", F.explode(_ball(F.col("fp"), list(range(BITS)), distance // 2)).alias("variant"))
-    pairs = _beside(variants).where("before IS NOT NULL").select(F.col("before").alias("src"), F.col("fp").alias("dst")).distinct()
+    smallest = F.first("fp").over(Window.partitionBy("variant").orderBy("fp"))
+    pairs = variants.select(smallest.alias("src"), F.col("fp").alias("dst")).where("src <> dst").distinct()
     return pairs.where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))).between(1, distance))
 
 
