@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,21 +60,31 @@ def likeness(one: Column, other: Column) -> Column:
     return common / F.greatest(F.size(both), F.lit(1))
 
 
-def next_keys(ids: DataFrame, key: str, ranges: int = RANGES) -> DataFrame:
-    """Every distinct key and the ``following`` one; the last key is followed by the first.
+def with_next(docs: DataFrame, key: str, columns: list[str], prepare: Callable[[DataFrame], DataFrame], ranges: int = RANGES) -> DataFrame:
+    """Add ``next_<column>`` of the row with the next higher ``key`` to ``prepare(docs)``; the last row gets the first's.
 
-    Quantiles cut the keys into ranges, each sorted by itself.  Only numbers
-    reach the driver: the cuts and each range's first key.  Null keys are left out.
+    Quantiles cut the keys into ranges, each sorted by itself, so whole rows
+    move once.  A range's last row takes the first row of the range behind it:
+    these first rows, at most ``ranges`` of them, are read again and sent to
+    every task.  Rows of equal keys follow in any order; rows without a key
+    are followed by each other.
     """
-    keys = ids.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = docs.where(F.col(key).isNotNull())
     shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
     cuts = sorted(set(keys.agg(F.percentile_approx(key, shares, F.lit(10_000))).first()[0] or []))
-    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(key))) if cuts else F.lit(0)
-    placed = keys.withColumn("part", part)
-    firsts = sorted(placed.groupBy("part").agg(F.min(key)).collect())
-    after = [next((first for p, first in firsts if p > r), firsts[0][1] if firsts else None) for r in range(len(cuts) + 1)]
-    following = F.lead(key).over(Window.partitionBy("part").orderBy(key))
-    return placed.select(key, F.coalesce(following, F.get(F.array(*map(F.lit, after)), F.col("part"))).alias("following"))
+    part = F.when(F.col(key).isNotNull(), F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(key))) if cuts else F.lit(0))
+    firsts = sorted(keys.groupBy(part.alias("part")).agg(F.min(key)).collect())
+    starts = [first for _, first in firsts]
+    behind = [next((first for p, first in firsts if p > r), starts[0] if starts else None) for r in range(len(cuts) + 1)]
+    row = F.struct(*columns)
+    heads = prepare(docs.where(F.col(key).isin(starts))).select(F.col(key).alias("__head"), row.alias("__first")).dropDuplicates(["__head"])
+    order = Window.partitionBy("__part").orderBy(key)
+    ordered = prepare(docs).withColumn("__part", part).withColumn("__next", F.lead(row).over(order))
+    last = ordered.withColumn("__behind", F.when(F.col("__next").isNull(), F.get(F.array(*map(F.lit, behind)), F.col("__part"))))
+    joined = last.join(F.broadcast(heads), F.col("__behind") == F.col("__head"), "left").withColumn("__next", F.coalesce("__next", "__first"))
+    return joined.select("*", *[F.col("__next")[c].alias(f"next_{c}") for c in columns]).drop(
+        "__part", "__next", "__behind", "__head", "__first"
+    )
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -92,11 +104,7 @@ def fingerprint_drift(spark: SparkSession, folder: str) -> DataFrame:
     ``near_next`` compares with that next document itself.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    printed = fingerprint_documents(docs)
-    after = printed.select(
-        F.col("doc_id").alias("following"), F.col("text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint")
-    )
-    pairs = printed.join(next_keys(docs, "doc_id"), "doc_id").join(after, "following")
+    pairs = with_next(docs, "doc_id", ["text", "fingerprint"], fingerprint_documents)
     length = F.char_length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))

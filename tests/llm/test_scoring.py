@@ -5,7 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from forgepulse.llm.fingerprints import fingerprint_documents, likeness, next_keys
+from forgepulse.llm.fingerprints import fingerprint_documents, likeness, with_next
 from forgepulse.llm.token_counts import START, PrefixTrie, token_count
 from forgepulse.llm.toxicity import fit_toxicity, toxicity
 from forgepulse.llm.url_rules import judge_pages
@@ -72,11 +72,15 @@ def test_fingerprints_follow_shared_text(documents):
     assert all(near[k, k] == 1 for k in range(len(texts)))
 
 
-def test_next_keys_go_round(spark):
-    keys = [5, 900, -3, 17, 17, None, 40]
-    rows = next_keys(spark.createDataFrame([(k,) for k in keys], "doc_id long"), "doc_id", ranges=4).collect()
-    assert {tuple(r) for r in rows} == {(-3, 5), (5, 17), (17, 40), (40, 900), (900, -3)}
-    assert next_keys(spark.createDataFrame([], "doc_id long"), "doc_id").collect() == []
+def test_next_rows_go_round(spark):
+    keys = [5, 900, -3, 17, None, 40, 41, 42]
+    docs = spark.createDataFrame([(k, f"t{k}") for k in keys], "doc_id long, text string")
+    for ranges in (2, 4, 100):
+        rows = with_next(docs, "doc_id", ["text"], lambda rows: rows, ranges=ranges).select("doc_id", "next_text").collect()
+        assert {tuple(r) for r in rows} == {
+            (-3, "t5"), (5, "t17"), (17, "t40"), (40, "t41"), (41, "t42"), (42, "t900"), (900, "t-3"), (None, None)
+        }
+    assert with_next(docs.limit(0), "doc_id", ["text"], lambda rows: rows).collect() == []
 
 
 def test_rules_and_aliases(spark):
