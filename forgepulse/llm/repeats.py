@@ -116,6 +116,20 @@ def rank_starts(suspects: DataFrame, open_rows: DataFrame, length: int, step: in
     return suspects.join(spans, ["text_key", "size"]).select("text_key", "text", "spans").mapInArrow(rank, ROWS)
 
 
+def repeated_rows(rows: DataFrame, keys: list[str], spread: list[str]) -> DataFrame:
+    """The rows whose ``keys`` occur more than once.
+
+    ``spread`` deals the rows of a key into 64 slices.  The count notes which
+    slices a key has, and only those are joined back, so a key that many rows
+    share is spread over tasks and a rare one costs no copies.
+    """
+    sliced = rows.withColumn("slice", F.xxhash64(*spread).bitwiseAND(F.lit(63)).cast("int"))
+    has = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slice")))
+    counted = sliced.groupBy(*keys).agg(F.count("*").alias("n"), has.alias("slices")).where("n > 1")
+    held = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("slices", i) == 1)
+    return sliced.join(counted.select(*keys, F.explode(held).alias("slice")), [*keys, "slice"]).drop("slice")
+
+
 def split_ranked(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows all of whose strings repeat, and those still open.
 
@@ -123,13 +137,11 @@ def split_ranked(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
     twice is a repeat as a whole.  Where one ``inner`` has several ``outer``,
     one row of each goes on to the next round: it stands for its equals.
     """
-    again = ranked.groupBy("inner").count().where("count > 1").select("inner")
-    rows = materialize(ranked.join(again, "inner"), "repeat-ranks")
-    place = ("text_key", "size", "low", "high", "anchor")
-    kinds = rows.groupBy("inner", "outer").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one"))
-    several = kinds.groupBy("inner").count().where("count > 1").select("inner")
-    repeated = rows.join(kinds.where("n > 1").select("inner", "outer"), ["inner", "outer"]).select("text_key", "size", "low", "high")
-    return repeated, kinds.join(several, "inner").select("one.*")
+    place = ["text_key", "size", "low", "high", "anchor"]
+    rows = materialize(repeated_rows(ranked, ["inner"], place), "repeat-ranks")
+    kinds = rows.groupBy("inner", "outer").agg(F.min(F.struct(*place)).alias("one"))
+    repeated = repeated_rows(rows, ["inner", "outer"], place).select("text_key", "size", "low", "high")
+    return repeated, repeated_rows(kinds, ["inner"], ["outer"]).select("one.*")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, prefix: int = 100) -> DataFrame:
