@@ -8,7 +8,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators.events import smallest_copy
 from forgepulse.plans.load import load_report, load_silver, plan_load
 from forgepulse.plans.refresh import (
     EVENT_DISTRIBUTION,
@@ -20,7 +19,6 @@ from forgepulse.plans.refresh import (
     plan_refresh,
 )
 from forgepulse.plans.store import EventStore
-from forgepulse.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from forgepulse.session import new_work_dir, run_time, use_utc
 from forgepulse.sources.bronze import read_bronze_csv, write_bronze_csv
 from forgepulse.sources.tables import read_marks, read_raw, read_silver, read_table
@@ -88,16 +86,10 @@ def silver_load_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the stored events with one row per event id (rows without an id dropped).
-
-    The compacted copy is written to its own folder and committed only once
-    complete; the result is read back from that copy.
-    """
+    """Replace the stored events by a copy with one row per event id, and return them."""
     store = open_store(spark, tables_dir, "silver-compaction")
-    compacted = smallest_copy(store.silver()).select(*SILVER_COLUMNS)
-    store.write(compacted, "compacted", 1, key="version")
-    store.commit("compacted", 1)
-    return store.read("compacted", 1, SILVER_SCHEMA, key="version")
+    store.compact()
+    return store.silver()
 
 
 def _load_and_refresh(spark: SparkSession, tables_dir: str, purpose: str, **refresh_args) -> RefreshRun:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +36,13 @@ def seed_marks(
     return marks.select(*MARKS_SCHEMA.names).unionByName(seeded)
 
 
-def mark_of(marks: DataFrame, table: str) -> datetime:
-    """The mark of one table, or the epoch when the row or its value is absent."""
-    row = (
-        marks.where(F.col("table_name") == F.lit(table))
-        .agg(F.max("last_processed_timestamp").alias("m"))
-        .first()
-    )
-    if row is None or row["m"] is None:
-        return datetime(1970, 1, 1, tzinfo=timezone.utc)
-    return row["m"]
+def mark_of(marks: DataFrame, table: str) -> Column:
+    """The mark of one table as a constant, or the epoch when the row or its value is absent.
+
+    It travels in microseconds, so no local time zone can move it.
+    """
+    mark = marks.where(F.col("table_name") == F.lit(table)).agg(F.unix_micros(F.max("last_processed_timestamp"))).first()[0]
+    return F.timestamp_micros(F.lit(mark or 0).cast("long"))
 
 
 def after_mark(events: DataFrame, marks: DataFrame, table: str = "gold_top_repos") -> DataFrame:
@@ -54,8 +51,7 @@ def after_mark(events: DataFrame, marks: DataFrame, table: str = "gold_top_repos
     The mark is read first and applied as a literal, so the comparison
     reaches the Parquet scan as a pushed filter instead of a subquery.
     """
-    mark = mark_of(marks, table)
-    return events.where(F.col("created_at") > F.lit(mark).cast("timestamp"))
+    return events.where(F.col("created_at") > mark_of(marks, table))
 
 
 def latest_event_time(events: DataFrame) -> Column:

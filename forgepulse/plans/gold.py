@@ -29,6 +29,9 @@ METRIC_LABELS = [
     "Org Events (Total)",
 ]
 
+#: What a summary state counts per id: events with an id, creations, bot rows and organisation rows.
+SUMMARY_COUNTS = ["ids", "creates", "bot_rows", "org_rows"]
+
 
 def classify_events(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) -> DataFrame:
     """Flag each event as bot, organisation and create event (one row per input row)."""
@@ -41,14 +44,12 @@ def classify_events(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) -
     )
 
 
-def summary_counts(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) -> DataFrame:
-    """One row with the eight raw metric values (no shares).
+def summary_state(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) -> DataFrame:
+    """Counts per actor id and per repository id, from which the summary follows.
 
-    Actor metrics are computed in two levels: first per ``actor_id`` (with
-    map-side partial counts, so a hot actor collapses early), then summed.
-    This replaces four exact distinct counts, which Spark would evaluate by
-    expanding every row five times, with one keyed aggregation.  Distinct
-    repositories need their own keyed aggregation over ``repo_id``.
+    Rows have ``kind`` (actor or repo), ``id`` and four counts, which add up
+    across batches, unlike distinct counts.  A hot actor collapses before the
+    shuffle, and no row is expanded for the distinct metrics.
     """
     flagged = events.select(
         "actor_id",
@@ -57,26 +58,37 @@ def summary_counts(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) ->
         is_bot("actor_login", bot_pattern).alias("_bot"),
         is_org("org_id").alias("_org"),
     )
-    per_actor = flagged.groupBy("actor_id").agg(
+    actors = flagged.groupBy("actor_id").agg(
         F.count_if("_has_id").alias("ids"),
         F.count_if("_create").alias("creates"),
         F.count_if("_bot").alias("bot_rows"),
         F.count_if("_org").alias("org_rows"),
     )
-    has_actor = F.col("actor_id").isNotNull()
-    actors = per_actor.agg(
+    none = F.lit(0).cast("long")
+    repos = events.select("repo_id").where(F.col("repo_id").isNotNull()).distinct()
+    return actors.select(F.lit("actor").alias("kind"), F.col("actor_id").alias("id"), *SUMMARY_COUNTS).union(
+        repos.select(F.lit("repo"), "repo_id", none, none, none, none)
+    )
+
+
+def merge_summary_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One state for the events behind both."""
+    return old.unionByName(new).groupBy("kind", "id").agg(*[F.sum(c).alias(c) for c in SUMMARY_COUNTS])
+
+
+def summary_counts(state: DataFrame) -> DataFrame:
+    """One row with the eight raw metric values (no shares) of a summary state."""
+    has_actor = (F.col("kind") == "actor") & F.col("id").isNotNull()
+    return state.agg(
         F.coalesce(F.sum("ids"), F.lit(0)).alias("total_events"),
-        F.count("actor_id").alias("distinct_actors"),
+        F.count_if(has_actor).alias("distinct_actors"),
+        F.count_if(F.col("kind") == "repo").alias("distinct_repos"),
         F.coalesce(F.sum("creates"), F.lit(0)).alias("create_events"),
         F.count_if(has_actor & (F.col("bot_rows") > 0)).alias("distinct_bot_actors"),
         F.coalesce(F.sum(F.when(has_actor, F.col("bot_rows"))), F.lit(0)).alias("bot_events"),
         F.count_if(has_actor & (F.col("org_rows") > 0)).alias("distinct_org_actors"),
         F.coalesce(F.sum(F.when(has_actor, F.col("org_rows"))), F.lit(0)).alias("org_events"),
     )
-    distinct_repos = (
-        events.select("repo_id").where(F.col("repo_id").isNotNull()).distinct().agg(F.count(F.lit(1))).scalar()
-    )
-    return actors.withColumn("distinct_repos", distinct_repos)
 
 
 def metrics_to_rows(counts: DataFrame) -> DataFrame:
@@ -115,7 +127,7 @@ def summary_metrics(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) -
     rules.  Shares are against Distinct Actors or Total Events, rounded
     half-up to two decimals, NULL for a zero denominator.
     """
-    return metrics_to_rows(summary_counts(events, bot_pattern))
+    return metrics_to_rows(summary_counts(summary_state(events, bot_pattern)))
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 
 from forgepulse.functions.expressions import WEEKDAY_NAMES, day_of_week_index, hour_of_day
 from forgepulse.operators.counters import after_epoch, count_by, merge_counts, top_k, with_shares
-from forgepulse.operators.marks import advance_marks, latest_event_time, mark_of, seed_marks
-from forgepulse.plans.gold import summary_metrics
+from forgepulse.operators.marks import advance_marks, mark_of, seed_marks
+from forgepulse.plans.gold import SUMMARY_COUNTS, merge_summary_states, metrics_to_rows, summary_counts, summary_state
 from forgepulse.plans.store import EventStore
 from forgepulse.schemas import (
     EVENT_DISTRIBUTION_SCHEMA,
@@ -66,6 +66,11 @@ TOP_REPOS = Counter("gold_top_repos", ("repo_name",))
 TEMPORAL_PATTERNS = Counter("gold_temporal_patterns", ("hour_of_day", "day_of_week_index"), ("day_of_week_name",))
 COUNTERS = [EVENT_DISTRIBUTION, TOP_ACTORS, TOP_REPOS, TEMPORAL_PATTERNS]
 
+SUMMARY_STATE_SCHEMA = T.StructType(
+    [T.StructField("kind", T.StringType()), T.StructField("id", T.LongType())]
+    + [T.StructField(c, T.LongType()) for c in SUMMARY_COUNTS]
+)
+
 OUTPUT_SCHEMAS = {
     "gold_summary_metrics": SUMMARY_SCHEMA,
     "gold_event_distribution": EVENT_DISTRIBUTION_SCHEMA,
@@ -132,19 +137,26 @@ class RefreshRun:
 
         A full run writes the summary and the counter tables as concurrent
         Spark jobs (they read only committed inputs and write their own
-        folders), then the marks, then the commit record.
+        folders; steps of one table follow each other), then the marks, then
+        the commit record.
         """
         if upto is not None:
             for _, step in self.steps[:upto]:
                 step()
             return self
-        tables = [step for name, step in self.steps if name not in ("gold_marks", "commit")]
-        last = [step for name, step in self.steps if name in ("gold_marks", "commit")]
-        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-            for future in [pool.submit(step) for step in tables]:
+        by_table: dict[str, list[Callable[[], None]]] = {}
+        for name, step in self.steps:
+            by_table.setdefault(name, []).append(step)
+        last = by_table.pop("gold_marks") + by_table.pop("commit")
+
+        def in_order(steps: list[Callable[[], None]]) -> None:
+            for step in steps:
+                step()
+
+        with ThreadPoolExecutor(max_workers=max(1, len(by_table))) as pool:
+            for future in [pool.submit(in_order, steps) for steps in by_table.values()]:
                 future.result()
-        for step in last:
-            step()
+        in_order(last)
         return self
 
     def table(self, name: str) -> DataFrame:
@@ -170,8 +182,11 @@ def plan_refresh(
 ) -> RefreshRun:
     """Plan one gold refresh over the store's committed loads.
 
-    Steps: the summary table; for each counter its full state and its
-    published table; the marks last; then the run's commit record.
+    Steps, one write each: the summary's state and table; for each counter its
+    full state and its published table; the marks; then the run's commit
+    record.  After a first run over all stored events, the summary and the
+    marks read only the loads since; a compaction, which drops rows, makes the
+    next run count all stored events anew for the summary.
     """
     if progress not in ("load", "event_time"):
         raise ValueError("progress must be 'load' or 'event_time'")
@@ -186,66 +201,69 @@ def plan_refresh(
     prior_marks = store.latest_snapshot(area, "gold_marks", MARKS_SCHEMA)
     marks_in = prior_marks if prior_marks is not None else inputs.marks.select(*MARKS_SCHEMA.names)
     combined = store.silver()
+    since = store.silver_batches(after=covered, upto=upto) if previous else combined
+    version = store.compacted_version()
     seeded = seed_marks(marks_in, stamp)
 
     def new_rows(counter: Counter) -> DataFrame:
         if progress == "load":
             return after_epoch(store.silver_batches(after=covered, upto=upto))
-        mark = mark_of(seeded, counter.table)
-        return combined.where(F.col("created_at") > F.lit(mark).cast("timestamp"))
+        return combined.where(F.col("created_at") > mark_of(seeded, counter.table))
 
     def prior_state(counter: Counter) -> DataFrame:
         prior = store.latest_snapshot(area, state_table(counter), counter.state_schema())
         return prior if prior is not None else inputs.initial(counter)
 
+    def put(df: DataFrame, table: str) -> None:
+        store.write(df, f"{area}/{table}", r, key="snapshot")
+
+    def write_summary_state() -> None:
+        if previous and (previous[-1].version or 0) == version:
+            prior = store.latest_snapshot(area, "gold_summary_state", SUMMARY_STATE_SCHEMA)
+            put(merge_summary_states(prior, summary_state(since)), "gold_summary_state")
+        else:
+            put(summary_state(combined), "gold_summary_state")
+
     def write_summary() -> None:
-        store.write(summary_metrics(combined), f"{area}/gold_summary_metrics", r, key="snapshot")
-
-    def write_counter(counter: Counter) -> Callable[[], None]:
-        def step() -> None:
-            merged = merge_counts(
-                prior_state(counter),
-                counter_delta(counter, new_rows(counter)),
-                list(counter.keys),
-                stamp,
-                carry=list(counter.carry),
-            )
-            if counter is EVENT_DISTRIBUTION:
-                published = with_shares(merged).select(*EVENT_DISTRIBUTION_SCHEMA.names)
-                store.write(published, f"{area}/{counter.table}", r, key="snapshot")
-                return
-            if counter is TEMPORAL_PATTERNS:
-                published = merged.select(*TEMPORAL_PATTERNS_SCHEMA.names)
-                store.write(published, f"{area}/{counter.table}", r, key="snapshot")
-                return
-            key = counter.keys[0]
-            if retain is not None:
-                # Keep every merged count of this run for its shares, but only
-                # the top ``retain`` rows as state for the next run.
-                store.write(merged, f"{area}/{counter.table}_merged", r, key="snapshot")
-                merged = store.read(f"{area}/{counter.table}_merged", r, counter.state_schema(), key="snapshot")
-                kept = merged.orderBy(F.col("event_count").desc(), F.col(key).asc_nulls_last()).limit(retain)
-                store.write(kept, f"{area}/{state_table(counter)}", r, key="snapshot")
-            else:
-                store.write(merged, f"{area}/{state_table(counter)}", r, key="snapshot")
-                merged = run.state(counter)
-            ranked = top_k(merged, key, k)
-            published = ranked.withColumn("last_updated", F.lit(stamp).cast("timestamp"))
-            store.write(published, f"{area}/{counter.table}", r, key="snapshot")
-
-        return step
+        state = store.read(f"{area}/gold_summary_state", r, SUMMARY_STATE_SCHEMA, key="snapshot")
+        put(metrics_to_rows(summary_counts(state)), "gold_summary_metrics")
+
+    def merged_counts(counter: Counter) -> DataFrame:
+        delta = counter_delta(counter, new_rows(counter))
+        return merge_counts(prior_state(counter), delta, list(counter.keys), stamp, carry=list(counter.carry))
+
+    def counter_steps(counter: Counter) -> list[Callable[[], None]]:
+        """The writes of one counter, in order."""
+        if counter is EVENT_DISTRIBUTION:
+            return [lambda: put(with_shares(merged_counts(counter)).select(*EVENT_DISTRIBUTION_SCHEMA.names), counter.table)]
+        if counter is TEMPORAL_PATTERNS:
+            return [lambda: put(merged_counts(counter).select(*TEMPORAL_PATTERNS_SCHEMA.names), counter.table)]
+        key = counter.keys[0]
+        # With ``retain``, shares count every merged row of this run, but only the top rows are kept for the next.
+        counted = state_table(counter) if retain is None else f"{counter.table}_merged"
+
+        def merged() -> DataFrame:
+            return store.read(f"{area}/{counted}", r, counter.state_schema(), key="snapshot")
+
+        def keep_top() -> None:
+            put(merged().orderBy(F.col("event_count").desc(), F.col(key).asc_nulls_last()).limit(retain), state_table(counter))
+
+        def write_board() -> None:
+            put(top_k(merged(), key, k).withColumn("last_updated", F.lit(stamp).cast("timestamp")), counter.table)
+
+        kept = [] if retain is None else [keep_top]
+        return [lambda: put(merged_counts(counter), counted), *kept, write_board]
 
     def write_marks() -> None:
-        moved = advance_marks(seeded, combined, stamp, latest=latest_event_time(combined))
-        store.write(moved.coalesce(1), f"{area}/gold_marks", r, key="snapshot")
+        put(advance_marks(seeded, since, stamp).coalesce(1), "gold_marks")
 
     def commit() -> None:
-        store.commit(area, r, covers=upto)
+        store.commit(area, r, covers=upto, version=version)
 
     steps: list[tuple[str, Callable[[], None]]] = []
     if with_summary:
-        steps.append(("gold_summary_metrics", write_summary))
-    steps += [(c.table, write_counter(c)) for c in counters]
+        steps += [("gold_summary_metrics", write_summary_state), ("gold_summary_metrics", write_summary)]
+    steps += [(c.table, step) for c in counters for step in counter_steps(c)]
     steps += [("gold_marks", write_marks), ("commit", commit)]
     run.steps = steps
     return run

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,61 +19,35 @@ def approx_distinct_actors_daily(events: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def _heavy_hitter_summaries(key: str, k: int):
-    """Per-partition Misra-Gries summary; self-contained so tasks need only pandas."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[key]
-            rows += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > k:
-                # Subtract the (k+1)-th largest counter and drop the non-positive ones.
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        summary = pd.DataFrame({key: counts.index.astype(object), "est": counts.values, "rows": 0})
-        total = pd.DataFrame({key: [None], "est": [0], "rows": [rows]})
-        yield pd.concat([summary, total], ignore_index=True)
-
-    return summarise
-
-
 def heavy_hitters(
     df: DataFrame,
     key: str,
     min_share: float = 0.01,
     max_share_excluded: float = 0.005,
-    counters: int = 20000,
+    counters: int = 100_000,
 ) -> DataFrame:
     """Keys holding at least ``min_share`` of the non-NULL rows, in one pass.
 
-    Each partition keeps a Misra-Gries summary of at most ``counters``
-    entries (bounded memory per task) and its row count; summaries are
-    merged by adding counters, which keeps the error of every estimate below
-    N / (counters + 1) (mergeable summaries).  Keys are reported when their
-    estimate reaches the midpoint of ``max_share_excluded`` and ``min_share``
-    of N, so every key with at least ``min_share`` is reported and none below
-    ``max_share_excluded`` is, given N / (counters + 1) is smaller than half
-    that gap.  Estimates never exceed the exact count.
+    Each task keeps a frequent-items sketch of at most ``counters`` entries,
+    whose estimates are off by a few N / ``counters``.  Keys are reported when
+    their estimate reaches the midpoint of ``max_share_excluded`` and
+    ``min_share`` of N, so every key with at least ``min_share`` is reported
+    and none below ``max_share_excluded`` is, given that error is smaller than
+    half the gap.  Few keys can reach the midpoint, which bounds the result.
     """
-    schema = f"{key} string, est long, rows long"
-    summaries = df.where(F.col(key).isNotNull()).select(key).mapInPandas(
-        _heavy_hitter_summaries(key, counters), schema
-    )
-    merged = summaries.groupBy(key).agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    n = merged.agg(F.sum("rows")).scalar()
-    cut = F.lit((min_share + max_share_excluded) / 2.0) * n
-    return merged.where(F.col(key).isNotNull() & (F.col("est") >= cut)).select(
-        key, F.col("est").cast("double").alias("approx_events")
+    cut = (min_share + max_share_excluded) / 2.0
+    most = min(counters, int(2 / cut))
+    rows = df.where(F.col(key).isNotNull())
+    top = rows.agg(F.call_function("approx_top_k", key, F.lit(most), F.lit(counters)).alias("top"), F.count(key).alias("n"))
+    found = top.select("n", F.inline("top").alias("item", "count"))
+    return found.where(F.col("count") >= F.lit(cut) * F.col("n")).select(
+        F.col("item").alias(key), F.col("count").cast("double").alias("approx_events")
     )
 
 
-def approx_top_repos(events: DataFrame, counters: int = 20000) -> DataFrame:
+def approx_top_repos(events: DataFrame) -> DataFrame:
     """Repositories holding at least 1% of the events with a repository name."""
-    return heavy_hitters(events, "repo_name", counters=counters)
+    return heavy_hitters(events, "repo_name")
 
 
 def approx_activity_quantiles(

@@ -8,10 +8,13 @@ a commit record written after it:
     events appended by load ``n``; a replay of load ``n`` overwrites it.
 ``rejects/batch_id=<n>``, ``staging/batch_id=<n>``
     the rejected raw records and the parsed rows of load ``n``.
+``compacted/version=<v>``
+    stored events rewritten with one row per event id, in place of the base
+    table and all loads up to the one its commit covers.
 ``<area>/<table>/snapshot=<r>``
     gold table ``table`` as written by refresh run ``r``.
 ``commits/kind=<kind>/id=<n>``
-    one row per finished unit of work (``rows``, ``covers``).
+    one row per finished unit of work (``rows``, ``covers``, ``version``).
 
 Readers only see committed batches and snapshots, so a job stopped after
 any write and then rerun produces the same folders as one uninterrupted
@@ -28,12 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forgepulse.operators.events import smallest_copy
 from forgepulse.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("rows", T.LongType()),
         T.StructField("covers", T.LongType()),
+        T.StructField("version", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("kind", T.StringType()),
         T.StructField("id", T.LongType()),
@@ -46,6 +51,7 @@ class Commit:
     id: int
     rows: int | None
     covers: int | None
+    version: int | None = None
 
 
 class EventStore:
@@ -69,33 +75,34 @@ class EventStore:
         ``store`` record is the same on every open), so reading never fails.
         """
         if self._commits is None:
-            self._write_commit("store", 0, None, None, None)
+            self._write_commit("store", Commit(0, None, None), None)
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/commits")
             found: dict[str, list[Commit]] = {}
-            for r in log.select("kind", "id", "rows", "covers").collect():
-                found.setdefault(r["kind"], []).append(Commit(r["id"], r["rows"], r["covers"]))
+            for r in log.select("kind", "id", "rows", "covers", "version").collect():
+                found.setdefault(r["kind"], []).append(Commit(r["id"], r["rows"], r["covers"], r["version"]))
             self._commits = found
         return self._commits
 
     def commits(self, kind: str) -> list[Commit]:
         """Committed units of ``kind`` in id order."""
-        return sorted(self._load_commits().get(kind, []))
+        return sorted(self._load_commits().get(kind, []), key=lambda c: c.id)
 
-    def _write_commit(self, kind: str, unit: int, rows, covers, stamp) -> None:
+    def _write_commit(self, kind: str, done: Commit, stamp: datetime | None) -> None:
         record = self.spark.createDataFrame(
-            [(rows, covers, stamp)], "rows bigint, covers bigint, committed_at timestamp"
+            [(done.rows, done.covers, done.version, stamp)],
+            "rows bigint, covers bigint, version bigint, committed_at timestamp",
         )
         record.coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/commits/kind={kind}/id={unit}"
+            f"{self.root}/commits/kind={kind}/id={done.id}"
         )
 
     def commit(self, kind: str, unit: int, rows: int | None = None, covers: int | None = None,
-               stamp: datetime | None = None) -> None:
+               version: int | None = None, stamp: datetime | None = None) -> None:
         """Record that unit ``unit`` of ``kind`` is complete (written after its data)."""
         log = self._load_commits()
-        self._write_commit(kind, unit, rows, covers, stamp)
-        done = [c for c in log.get(kind, []) if c.id != unit]
-        log[kind] = done + [Commit(unit, rows, covers)]
+        record = Commit(unit, rows, covers, version)
+        self._write_commit(kind, record, stamp)
+        log[kind] = [c for c in log.get(kind, []) if c.id != unit] + [record]
 
     def next_id(self, kind: str) -> int:
         done = self.commits(kind)
@@ -109,6 +116,27 @@ class EventStore:
         """Write ``df`` as unit ``unit`` of ``area``, replacing an earlier attempt."""
         df.write.mode("overwrite").parquet(self.path(area, unit, key))
 
+    def publish(self, df: DataFrame, area: str, unit: int) -> None:
+        """Write ``df`` as unit ``unit`` of ``area`` once and for all.
+
+        The files are written aside, and the finished folder is renamed into
+        place, so a stream that reads ``area`` sees all of a unit or nothing.  A
+        unit that is in place already stays as it is: rewriting it under new
+        file names would make that stream count it again.  The rename is one
+        step on HDFS and local disks; on object stores it needs a file system
+        that renames folders atomically.
+        """
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path
+        target = path(self.path(area, unit))
+        files = target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        if files.exists(target):
+            return
+        self.write(df, f"{area}_aside", unit)
+        files.mkdirs(target.getParent())
+        if not files.rename(path(self.path(f"{area}_aside", unit)), target):
+            raise OSError(f"could not move unit {unit} of {area} into place")
+
     def read(self, area: str, unit: int, schema: T.StructType | None = None,
              key: str = "batch_id") -> DataFrame:
         reader = self.spark.read
@@ -142,13 +170,37 @@ class EventStore:
         return batches.where(F.col("batch_id").isin(ids)).select(*SILVER_COLUMNS)
 
     def silver(self, before: int | None = None) -> DataFrame:
-        """All stored events: the base table plus committed loads (before ``before``)."""
+        """All stored events (before load ``before``): the latest compacted copy, or else
+        the base table, plus the loads committed since."""
         upto = None if before is None else before - 1
+        copies = [c for c in self.commits("compacted") if upto is None or c.covers <= upto]
+        if copies:
+            copy = self.read("compacted", copies[-1].id, SILVER_SCHEMA, key="version")
+            return copy.unionByName(self.silver_batches(after=copies[-1].covers, upto=upto))
         batches = self.silver_batches(upto=upto)
         if self.base_silver is None:
             return batches
         return self.base_silver.select(*SILVER_COLUMNS).unionByName(batches)
 
+    def compacted_version(self) -> int:
+        """The version of the compacted copy in use, 0 before the first."""
+        copies = self.commits("compacted")
+        return copies[-1].id if copies else 0
+
+    def compact(self) -> DataFrame:
+        """Replace the stored events by a copy with one row per event id; returns the copy.
+
+        Rows without an id are dropped.  Files hold ranges of ids, so a load
+        reads only those that its batch can match.  Readers turn to the copy
+        once its commit record, written last, is there; a stop before that
+        leaves the stored events as they were.
+        """
+        loads, version = self.commits("silver"), self.compacted_version() + 1
+        copy = smallest_copy(self.silver()).select(*SILVER_COLUMNS)
+        self.write(copy.repartitionByRange("event_id").sortWithinPartitions("event_id"), "compacted", version, key="version")
+        self.commit("compacted", version, covers=loads[-1].id if loads else 0)
+        return self.read("compacted", version, SILVER_SCHEMA, key="version")
+
     # -- gold snapshots -------------------------------------------------
     def latest_snapshot(self, area: str, table: str, schema: T.StructType) -> DataFrame | None:
         """The table as written by the latest committed run of ``area``, if any."""

@@ -11,6 +11,7 @@ import pytest
 
 
 from forgepulse.operators.marks import mark_of
+from forgepulse.plans.gold import summary_metrics
 from forgepulse.plans.load import load_silver, plan_load
 from forgepulse.plans.refresh import EVENT_DISTRIBUTION, TOP_ACTORS, GoldInputs, plan_refresh
 from forgepulse.plans.store import EventStore
@@ -18,6 +19,7 @@ from forgepulse.schemas import (
     EVENT_DISTRIBUTION_SCHEMA,
     MARKS_SCHEMA,
     RAW_SCHEMA,
+    SILVER_SCHEMA,
     TEMPORAL_PATTERNS_SCHEMA,
     leaderboard_schema,
 )
@@ -94,7 +96,8 @@ def test_gold_after_two_batches(spark, store):
     inputs = empty_inputs(spark)
     load_silver(store, raw_batch(spark, BATCH_1))
     run1 = plan_refresh(store, inputs, STAMP).run()
-    assert mark_of(run1.table("gold_marks"), "gold_event_distribution") == datetime(2024, 1, 8, 0, 30)
+    mark = mark_of(run1.table("gold_marks"), "gold_event_distribution")
+    assert spark.range(1).select(mark).first()[0] == datetime(2024, 1, 8, 0, 30)
     load_silver(store, raw_batch(spark, BATCH_2, 100))
     run2 = plan_refresh(store, inputs, STAMP).run()
     summary = {r.metric_name: (r.value, r.percentage) for r in run2.table("gold_summary_metrics").collect()}
@@ -187,3 +190,40 @@ def test_refresh_rerun_after_a_stop_counts_once(spark):
         plan_refresh(store, inputs, STAMP).run(upto=k)
         got = plan_refresh(store, inputs, STAMP).run().table("gold_event_distribution")
         assert rows_of(got, "event_type", "event_count") == want
+
+
+def summary_of(df):
+    return rows_of(df, "metric_name", "value", "percentage")
+
+
+def test_three_refreshes_equal_a_full_recount(spark, store):
+    inputs = empty_inputs(spark)
+    batches = [BATCH_1, BATCH_2, [event(109, "PushEvent", "2024-01-02T00:00:00Z", 1, "alice-bot", 13, "x/y")]]
+    for i, batch in enumerate(batches):
+        load_silver(store, raw_batch(spark, batch, 100 * i))
+        run = plan_refresh(store, inputs, STAMP, counters=[]).run()
+        assert summary_of(run.table("gold_summary_metrics")) == summary_of(summary_metrics(store.silver()))
+    # the last batch is older than the mark, which never moves back
+    assert {r.last_processed_timestamp for r in run.table("gold_marks").collect()} == {datetime(2024, 1, 8, 1, 0)}
+
+
+def test_compaction_replaces_the_stored_events(spark):
+    t = datetime(2024, 1, 1)
+    base = spark.createDataFrame(
+        [(1, "PushEvent", t, 1, "a", None, None, None, None), (1, "ForkEvent", t, 1, "a", None, None, None, None),
+         (None, "PushEvent", t, 9, "z", None, None, None, None)], SILVER_SCHEMA)
+    store = EventStore(spark, tempfile.mkdtemp(prefix="store-"), base)
+    inputs = empty_inputs(spark)
+    load_silver(store, raw_batch(spark, BATCH_1))
+    plan_refresh(store, inputs, STAMP, counters=[]).run()
+    before = store.silver().count()
+    # a copy without its commit record changes nothing
+    store.write(store.silver().limit(0), "compacted", 1, key="version")
+    assert EventStore(spark, store.root, base).silver().count() == before == 7
+    store.compact()
+    store = EventStore(spark, store.root, base)
+    assert rows_of(store.silver().where("event_id = 1"), "event_type") == [("ForkEvent",)]
+    assert load_silver(store, raw_batch(spark, BATCH_1 + BATCH_2, 100)).appended_rows == 4
+    assert sorted(r[0] for r in store.silver().select("event_id").collect()) == [1, *range(101, 109)]
+    run = plan_refresh(store, inputs, STAMP, counters=[]).run()
+    assert summary_of(run.table("gold_summary_metrics")) == summary_of(summary_metrics(store.silver()))

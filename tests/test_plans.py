@@ -51,6 +51,6 @@ def test_scans_read_only_needed_columns(spark, sf001, capsys):
     assert "ReadSchema: struct<created_at:timestamp,actor_id:bigint,actor_login:string>" in plan
 
 
-def test_heavy_hitters_use_arrow_batches_not_rows(spark, sf001, capsys):
+def test_heavy_hitters_scan_once_in_the_jvm(spark, sf001, capsys):
     plan = plan_of(sketches.approx_top_repos(read_silver(spark, sf001)), capsys)
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert plan.count("FileScan") == 1 and "Python" not in plan and "MapInPandas" not in plan
