@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.operators.parse import parse_events, rejected_events
-from forgepulse.plans import reports
+from forgepulse.plans import reports, trends
 from forgepulse.session import use_utc
 from forgepulse.sources import archives
 from forgepulse.sources.tables import read_raw, read_silver, read_table
@@ -127,3 +127,21 @@ def load_rejects_by_reason_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Rejected raw records per archive file and reason."""
     use_utc(spark)
     return reports.rejects_by_reason(rejected_events(read_raw(spark, tables_dir)))
+
+
+def actor_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actors by week of first event, with their activity in each later week."""
+    use_utc(spark)
+    return trends.actor_cohorts(read_silver(spark, tables_dir))
+
+
+def trending_repos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten repositories that gained most active people from one week to the next."""
+    use_utc(spark)
+    return trends.trending_repos(read_silver(spark, tables_dir))
+
+
+def repo_commit_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pushes, commits and commit authors per repository, from the raw records."""
+    use_utc(spark)
+    return trends.repo_commit_activity(read_raw(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.expressions import (
@@ -100,21 +100,24 @@ def bot_activity_by_type(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTE
     )
 
 
-def repo_activity_profile(events: DataFrame) -> DataFrame:
-    """Per repository id: latest name, events, actors, pushes, first and last event.
+def latest_repo_name() -> Column:
+    """Aggregate: the name in a group's latest row (NULL times lowest), ties to the smallest non-NULL name.
 
-    The latest name comes from the row with the greatest time (NULL times
-    lowest), ties to the smallest non-NULL name; it is picked inside the same
-    aggregation with ``min`` over a struct whose first field is the negated
-    time, so no join back is needed.
+    It is the ``min`` of a struct that starts with the negated time, so it is
+    found in the same pass as other aggregates.
     """
     time_key = F.coalesce(-F.unix_micros("created_at"), F.lit(_MAX_LONG))
     pick = F.struct(time_key.alias("t"), F.col("repo_name").isNull().alias("no_name"), F.col("repo_name"))
+    return F.min(pick)["repo_name"].alias("repo_name")
+
+
+def repo_activity_profile(events: DataFrame) -> DataFrame:
+    """Per repository id: latest name, events, actors, pushes, first and last event."""
     return (
         events.where(F.col("repo_id").isNotNull())
         .groupBy("repo_id")
         .agg(
-            F.min(pick)["repo_name"].alias("repo_name"),
+            latest_repo_name(),
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("actor_id").alias("actors"),
             F.count_if(F.col("event_type") == F.lit("PushEvent")).alias("push_events"),

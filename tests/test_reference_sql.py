@@ -55,6 +55,8 @@ JOBS = {
     "payload_field_quality": report_jobs.payload_field_quality_job,
     "late_arrival_report": report_jobs.late_arrival_report_job,
     "redelivery_report": report_jobs.redelivery_report_job,
+    "actor_cohorts": report_jobs.actor_cohorts_job,
+    "trending_repos": report_jobs.trending_repos_job,
     "archive_manifest": report_jobs.archive_manifest_job,
     "archive_coverage": report_jobs.archive_coverage_job,
     "archive_gaps": report_jobs.archive_gaps_job,
