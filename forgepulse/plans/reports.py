@@ -78,19 +78,31 @@ def daily_active_actors(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTER
 
 
 def org_activity(events: DataFrame) -> DataFrame:
-    """Per organisation id: smallest login seen, events, actors, repositories, first and last event."""
-    return (
-        events.where(F.col("org_id").isNotNull())
-        .groupBy("org_id")
+    """Per organisation id: smallest login seen, events, actors, repositories, first and last event.
+
+    Actors and repositories are counted in two levels each, so no row is
+    expanded and a busy organisation is spread over its actors.
+    """
+    own = events.where(F.col("org_id").isNotNull())
+    actors = (
+        own.groupBy("org_id", "actor_id")
         .agg(
             F.min("org_login").alias("org_login"),
             F.count(F.lit(1)).alias("events"),
-            F.count_distinct("actor_id").alias("actors"),
-            F.count_distinct("repo_id").alias("repos"),
             F.min("created_at").alias("first_seen"),
             F.max("created_at").alias("last_seen"),
         )
+        .groupBy("org_id")
+        .agg(
+            F.min("org_login").alias("org_login"),
+            F.sum("events").alias("events"),
+            F.count("actor_id").alias("actors"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
+    repos = own.select("org_id", "repo_id").distinct().groupBy("org_id").agg(F.count("repo_id").alias("repos"))
+    return actors.join(repos, "org_id").select("org_id", "org_login", "events", "actors", "repos", "first_seen", "last_seen")
 
 
 def bot_activity_by_type(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) -> DataFrame:
