@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,14 +15,32 @@ from pyspark.sql import functions as F
 
 from forgepulse.sources.tables import read_table
 
-#: Bytes of the toxic and the ordinary dictionary, and their segment lengths, tried in training.
-SIZES = ((4096, 110_000, 32), (8192, 65_536, 48), (16_384, 65_536, 32), (4096, 110_000, 48))
+#: Bytes of the ordinary dictionary, and its segment length.
+ORDINARY, SEGMENT = 16_384, 48
+
+#: How many telling word starts the toxic dictionary adds to it, tried in training.
+STARTS = (16, 32, 64, 256)
 
 #: Bytes saved that may make a window a hit.
-LEAST = (3, 4, 5, 6, 7, 8, 10, 12)
+LEAST = range(1, 13)
+
+#: Letters in the shortest and longest word start.
+SHORTEST, LONGEST = 3, 12
+
+#: A text counts a word start this often at most, so that a long one doesn't speak for all.
+REPEATS = 3
+
+#: Least log likelihood ratio that makes a start telling; chance alone gives few starts as much.
+TELLING = 8.0
+
+#: Compression level; lower ones miss matches, as they look up only some places of a dictionary.
+LEVEL = 16
+
+#: Follows every window: the compressor looks for no match in the last eight bytes.
+TAIL = b"01234567"
 
-#: Letters in each of the overlapping pieces that a window is written as.
-GRAM = 4
+#: Bytes of a word that its window reaches.
+REACH = 12
 
 #: A worker forgets windows it has measured beyond this many.
 REMEMBERED = 500_000
@@ -51,20 +71,62 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def window(word: bytes) -> bytes:
-    """A word and the spaces around it as overlapping pieces of four bytes.
+    """A word as all its beginnings, one after the other: `` w wo wor word``.
 
-    This makes a short word long enough to compress: a word that a dictionary
-    knows is still one match, while every unknown letter costs four bytes.
+    This makes a short word long enough to compress, and a start that a
+    dictionary knows is one long match, whatever letters follow it.
     """
-    spaced = b" " + word + b" "
-    return b"".join(spaced[i : i + GRAM] for i in range(max(1, len(spaced) - GRAM + 1)))
+    return b"".join(b" " + word[:size] for size in range(1, min(len(word), REACH) + 1))
+
+
+def without_copies(texts: list[str]) -> list[int]:
+    """Places of the texts that are no near copy of an earlier one.
+
+    A copy shares half or more of its eight smallest hashes of three words.
+    """
+    seen: set[int] = set()
+    kept = []
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        low = sorted({zlib.crc32(b" ".join(words[k : k + 3])) for k in range(max(1, len(words) - 2))})[:8]
+        if 2 * len(seen.intersection(low)) < len(low):
+            kept.append(i)
+        seen.update(low)
+    return kept
+
+
+def telling_starts(texts: list[str], toxic: list[int]) -> list[bytes]:
+    """Word starts that toxic texts use more often than others, the most telling first.
+
+    Inflected and compound words share a start only, so whole words would miss
+    most of them.  Of starts that begin alike, the most telling one stays.
+    """
+    uses: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+    for text, kind in zip(texts, toxic):
+        found: Counter[str] = Counter()
+        for word, n in Counter((text or "").lower().split()).items():
+            for size in range(SHORTEST, min(LONGEST, len(word)) + 1):
+                found[word[:size]] += n
+        uses[kind].update({start: min(n, REPEATS) for start, n in found.items()})
+    many = max(sum(toxic), 1), max(len(toxic) - sum(toxic), 1)
+    starts = [start for start, n in uses[1].items() if n >= REPEATS]
+    here, there = (np.array([uses[kind][start] for start in starts], float) for kind in (1, 0))
+    ratio = here * np.log(np.maximum(here, 1) / many[0]) + there * np.log(np.maximum(there, 1) / many[1])
+    ratio -= (here + there) * np.log(np.maximum(here + there, 1) / sum(many))
+    ratio[here / many[0] <= there / many[1]] = 0
+    ranked = sorted((-round(r, 6), -len(start), start) for r, start in zip(ratio.tolist(), starts) if r >= TELLING)
+    chosen: list[str] = []
+    for _, _, start in ranked:
+        if len(chosen) < max(STARTS) and not any(start.startswith(c) or c.startswith(start) for c in chosen):
+            chosen.append(start)
+    return [start.encode("utf-8", "replace") for start in chosen]
 
 
 class WindowScorer:
     """Counts hits, compressing each distinct window once."""
 
     def __init__(self, model: CompressionModel):
-        plain = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
+        plain = {"level": LEVEL, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.toxic, self.ordinary = (
             zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d), **plain) for d in (model.toxic, model.ordinary)
         )
@@ -76,7 +138,7 @@ class WindowScorer:
         if len(saved) > REMEMBERED:
             saved.clear()
         for word in set(words).difference(saved):
-            written = window(word)
+            written = window(word) + TAIL
             saved[word] = len(self.ordinary.compress(written)) - len(self.toxic.compress(written))
         return [saved[word] for word in words]
 
@@ -103,16 +165,19 @@ def _log_odds(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 
 
 def train_model(texts: list[str], toxic: list[int], share: float) -> CompressionModel:
-    """Train dictionaries on two thirds of the texts and calibrate on the rest.
+    """Train dictionaries on two thirds of the texts and calibrate on the rest, near copies left out.
 
     ``share`` is the share of toxic texts among all labels, which the sample
     may not have; the calibration weighs the two kinds to match it.
 
-    Of the dictionary sizes and byte thresholds tried, those with the lowest
-    log loss on the calibrating third stay.  With too little text of either
-    kind for a dictionary, every text gets the share of toxic labels.
+    The ordinary dictionary has no word with a telling start; the toxic one adds
+    these starts to it, so only they can save bytes.  Of the numbers of starts and the byte
+    thresholds tried, those with the lowest log loss on the calibrating third
+    stay.  With too little text for a dictionary, or no telling start, every
+    text gets the share of toxic labels.
     """
-    y = np.array(toxic, float)
+    kept = without_copies(texts)
+    texts, y = [texts[i] for i in kept], np.array([toxic[i] for i in kept], float)
     share = min(max(share, 1e-3), 1 - 1e-3)
     best, lowest = CompressionModel(b"", b"", base=float(np.log(share / (1 - share)))), np.inf
     fit, rest = [i for i in range(len(y)) if i % 3], [i for i in range(len(y)) if i % 3 == 0]
@@ -120,18 +185,19 @@ def train_model(texts: list[str], toxic: list[int], share: float) -> Compression
         return best
     truth = y[rest]
     weight = np.where(truth == 1, share / truth.mean(), (1 - share) / (1 - truth.mean()))
-    samples: list[list[bytes]] = [[], []]
+    starts = telling_starts([texts[i] for i in fit], [int(y[i]) for i in fit])
+    sample: list[bytes] = []
     for i in fit:
-        written = [window(word) for word in words_of(texts[i])]
-        samples[int(y[i])] += [b"".join(written[k : k + 8]) for k in range(0, len(written), 8)]
-    for toxic_size, ordinary_size, segment in SIZES:
-        try:
-            pair = [
-                zstandard.train_dictionary(size, sample, k=segment, d=8).as_bytes()
-                for size, sample in ((toxic_size, samples[1]), (ordinary_size, samples[0]))
-            ]
-        except zstandard.ZstdError:
-            continue
+        if not y[i]:
+            written = [window(word) for word in words_of(texts[i]) if not word.startswith(tuple(starts))]
+            sample += [b"".join(written[k : k + 8]) for k in range(0, len(written), 8)]
+    try:
+        ordinary = zstandard.train_dictionary(ORDINARY, sample, k=SEGMENT, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return best
+    for many in sorted({min(n, len(starts)) for n in STARTS} - {0}):
+        # the most telling come last, where matches are cheapest
+        pair = ordinary + b"".join(window(start) for start in reversed(starts[:many])), ordinary
         scorer = WindowScorer(CompressionModel(*pair))
         savings = [np.array(scorer.savings(texts[i])) for i in rest]
         total = np.array([len(s) for s in savings])

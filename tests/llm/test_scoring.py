@@ -32,6 +32,30 @@ def test_toxicity_tells_held_out_texts_apart(spark, documents):
     assert all(0 <= s <= 1 for s in scored.values()) and scored[500] == scored[501] < 0.3
 
 
+def test_toxicity_knows_words_by_their_start(spark, documents):
+    pick = random.Random(7)
+    tongues = [["ta", "re", "mi", "so", "lun", "ker", "dop", "vin"], ["ach", "lich", "keit", "ung", "sch", "heit", "au", "zu"]]
+    insults = ["blarghead", "snotwit", "dungface"]  # made up for the test, as are the starts below
+    texts, toxic = [], []
+    for k in range(900):
+        parts, bad = tongues[k % 3 == 0], k % 5 == 0
+        word = lambda: "".join(pick.choice(parts) for _ in range(pick.randint(1, 4)))
+        words = [word() for _ in range(80)]
+        for _ in range(4 if bad else k % 7 == 0):
+            start = pick.choice(["achlich", "heitsch"])
+            words[pick.randrange(80)] = start + word() if k % 3 == 0 else pick.choice(insults) if bad else word()
+        if k % 3 == 0 and not bad:
+            words = [w for w in words if not w.startswith(("achlich", "heitsch")) or pick.random() < 0.2]
+        texts.append(" ".join(words))
+        toxic.append(int(bad))
+    labels = spark.createDataFrame(list(enumerate(toxic[:600])), "doc_id long, toxic int")
+    docs = documents(texts)
+    scored = {r.doc_id: r.score for r in docs.select("doc_id", toxicity(F.col("text"), fit_toxicity(docs, labels)).alias("score")).collect()}
+    by_start = [k for k in range(600, 900) if k % 3 == 0]
+    assert sum(scored[k] >= 0.3 for k in by_start if toxic[k]) >= 0.8 * sum(toxic[k] for k in by_start)
+    assert sum(scored[k] >= 0.3 for k in range(600, 900) if not toxic[k]) <= 12
+
+
 def test_toxicity_without_labels_is_one_score(spark, documents):
     docs = documents(["a b", None])
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
