@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forgepulse.sources.tables import read_table
 
-#: Anchors kept in a fingerprint, and the hexadecimal digits of each.
-KEPT, DIGITS = 64, 10
+#: Hexadecimal digits of each anchor in a fingerprint.
+DIGITS = 10
 
 #: Ranges of document ids that the search for each next document runs in.
 RANGES = 256
@@ -43,21 +43,15 @@ def syncmers(hashes: Column) -> Column:
 
 
 def fingerprint(anchors: Column) -> Column:
-    """The smallest distinct anchors as one string of fixed-width hexadecimal numbers, ascending."""
-    low = F.transform(anchors, lambda a: a.bitwiseAND(F.lit((1 << 4 * DIGITS) - 1)))
-    kept = F.slice(F.sort_array(F.array_distinct(low)), 1, KEPT)
-    return F.array_join(F.transform(kept, lambda a: F.lpad(F.hex(a), DIGITS, "0")), "")
+    """All anchors in text order as one string of fixed-width hexadecimal numbers."""
+    low = (1 << 4 * DIGITS) - 1
+    return F.array_join(F.transform(anchors, lambda a: F.lpad(F.hex(a.bitwiseAND(F.lit(low))), DIGITS, "0")), "")
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Estimated share of anchors that two fingerprints have in common, from 0 to 1.
-
-    Of the smallest anchors of both together, the share found in each.
-    """
+    """Share of the distinct anchors of two fingerprints that both have, from 0 to 1."""
     parts = [F.regexp_extract_all(f, F.lit(f"(.{{{DIGITS}}})"), F.lit(1)) for f in (one, other)]
-    both = F.slice(F.sort_array(F.array_union(*parts)), 1, KEPT)
-    common = F.size(F.array_intersect(F.array_intersect(both, parts[0]), parts[1]))
-    return common / F.greatest(F.size(both), F.lit(1))
+    return F.size(F.array_intersect(*parts)) / F.greatest(F.size(F.array_union(*parts)), F.lit(1))
 
 
 def with_next(docs: DataFrame, key: str, columns: list[str], prepare: Callable[[DataFrame], DataFrame], ranges: int = RANGES) -> DataFrame:
@@ -87,12 +81,12 @@ def with_next(docs: DataFrame, key: str, columns: list[str], prepare: Callable[[
     )
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Add ``fingerprint`` to every row; equal texts get equal ones."""
+def fingerprint_documents(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+    """Add the fingerprint of ``text`` to every row as ``name``; equal texts get equal ones."""
     return (
-        docs.withColumn("__hashes", word_hashes(F.col("text")))
+        docs.withColumn("__hashes", word_hashes(F.col(text)))
         .withColumn("__anchors", syncmers(F.col("__hashes")))
-        .withColumn("fingerprint", fingerprint(F.col("__anchors")))
+        .withColumn(name, fingerprint(F.col("__anchors")))
         .drop("__hashes", "__anchors")
     )
 
@@ -101,22 +95,23 @@ def fingerprint_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How near every document's fingerprint stays to that of an edited copy.
 
     The copy's last half is replaced by as much of the next document's start.
-    ``near_next`` compares with that next document itself.
+    ``near_next`` compares with that next document itself.  Fingerprints are
+    about as long as their texts, so they are made after the texts have moved.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs, "doc_id", ["text", "fingerprint"], fingerprint_documents)
+    pairs = with_next(docs, "doc_id", ["text"], lambda rows: rows)
     length = F.char_length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
-    copies = pairs.select(
-        "doc_id", F.col("fingerprint").alias("own"), "next_fingerprint", length.cast("long").alias("n_chars"), edited.alias("text")
-    )
-    return fingerprint_documents(copies).select(
+    prints = pairs.select("doc_id", length.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    for text in ("text", "next_text", "edited"):
+        prints = fingerprint_documents(prints, text, f"{text}_print")
+    return prints.select(
         "doc_id",
         "n_chars",
-        F.sha2("text", 256).alias("edited_sha256"),
-        F.col("own").alias("fingerprint"),
-        F.col("fingerprint").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("fingerprint")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next_fingerprint")).alias("near_next"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.col("text_print").alias("fingerprint"),
+        F.col("edited_print").alias("edited_fingerprint"),
+        likeness(F.col("text_print"), F.col("edited_print")).alias("near_edited"),
+        likeness(F.col("text_print"), F.col("next_text_print")).alias("near_next"),
     )

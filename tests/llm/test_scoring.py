@@ -96,6 +96,18 @@ def test_fingerprints_follow_shared_text(documents):
     assert all(near[k, k] == 1 for k in range(len(texts)))
 
 
+def test_fingerprints_keep_every_anchor_in_text_order(documents):
+    pick = random.Random(5)
+    one, two, shared = (" ".join(str(pick.randrange(10**6)) for _ in range(n)) for n in (2000, 2000, 30))
+    rows = fingerprint_documents(documents([one, f"{one} {shared}", f"{shared} {two}"])).select("doc_id", "fingerprint")
+    prints = {r.doc_id: r.fingerprint for r in rows.collect()}
+    assert len(prints[0]) > 10_000 and prints[1].startswith(prints[0])
+    pair = rows.where("doc_id = 1").crossJoin(rows.where("doc_id = 2").select(F.col("fingerprint").alias("other")))
+    parts = [{prints[k][i : i + 10] for i in range(0, len(prints[k]), 10)} for k in (1, 2)]
+    near = pair.select(likeness(F.col("fingerprint"), F.col("other"))).first()[0]
+    assert near == len(parts[0] & parts[1]) / len(parts[0] | parts[1]) > 0
+
+
 def test_next_rows_go_round(spark):
     keys = [5, 900, -3, 17, None, 40, 41, 42]
     docs = spark.createDataFrame([(k, f"t{k}") for k in keys], "doc_id long, text string")
