@@ -41,7 +41,8 @@ def id_ranges(df: DataFrame, key: str = "event_id", buckets: int = 64) -> list[t
     lo, hi = df.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return []
-    bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit((hi - lo) / buckets or 1.0))
+    # Doubles, as the span of two 64-bit ids may need 65 bits; rounding only moves a key to the next bucket.
+    bucket = F.floor((F.col(key).cast("double") - F.lit(float(lo))) / F.lit((hi - lo) / buckets or 1.0))
     rows = df.where(F.col(key).isNotNull()).groupBy(F.least(bucket, F.lit(buckets - 1))).agg(F.min(key), F.max(key)).collect()
     return sorted((lo, hi) for _, lo, hi in rows)
 

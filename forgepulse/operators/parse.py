@@ -8,16 +8,17 @@ from pyspark.sql import types as T
 
 from forgepulse.functions.expressions import to_long_strict, to_utc_timestamp_strict
 
-# Fields read from each event; ids, names and times stay text until they are checked.
-_TEXT = T.StringType()
+# Fields read from each event.  Ids and times stay text until they are checked; names stay variants, which
+# tell a JSON string from a number or an object.  ``end`` belongs to the marker behind the event.
+_TEXT, _ANY = T.StringType(), T.VariantType()
 _EVENT_FIELDS = T.StructType(
-    [T.StructField(name, _TEXT) for name in ("id", "type", "created_at")]
+    [T.StructField("id", _TEXT), T.StructField("type", _ANY), T.StructField("created_at", _TEXT)]
     + [
-        T.StructField(name, T.StructType([T.StructField("id", _TEXT), T.StructField(label, _TEXT)]))
+        T.StructField(name, T.StructType([T.StructField("id", _TEXT), T.StructField(label, _ANY)]))
         for name, label in (("actor", "login"), ("repo", "name"), ("org", "login"))
     ]
+    + [T.StructField("end", _TEXT)]
 )
-_WRAPPED = T.StructType([T.StructField("events", T.ArrayType(_EVENT_FIELDS)), T.StructField("end", T.BooleanType())])
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The JSON paths behind each stored column, in the order the payload quality report lists them.
@@ -39,43 +40,52 @@ def drop_null_payloads(raw: DataFrame, payload_col: str = "payload") -> DataFram
     return raw.where(F.col(payload_col).isNotNull())
 
 
+def json_string(value: Column) -> Column:
+    """A variant's text if it is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def with_json_fields(df: DataFrame, payload_col: str = "payload", name: str = "_f") -> DataFrame:
-    """Add a struct column ``name`` with the raw text of every needed field.
+    """Add a struct column ``name`` with every needed field: ids and times as text, names as variants.
 
     The struct also carries ``is_object``.  Spark's parser stops after the
-    first value and ignores what follows, so the payload is parsed as the only
-    element of a list with a marker behind it: text that is cut off, or that
-    has anything before or after the object, never reaches the marker.  The
+    first value and ignores what follows, so the payload is parsed as the first
+    of two elements of a list.  The second is a marker that holds the payload's
+    hash, which no payload can contain: text that is cut off, closes the list
+    early, or has anything before or after the object, gives another list.  The
     parsed value is referenced by every field, so Catalyst keeps its projection
-    instead of parsing again per field.  A nested field of another shape, such
-    as a string that holds an object, is NULL and leaves the others as they are.
+    instead of parsing again per field.  A field of another shape, such as a
+    string that holds an object, is NULL and leaves the others as they are.
     """
-    wrapped = F.concat(F.lit('{"events":['), F.col(payload_col), F.lit('],"end":true}'))
-    parsed = df.withColumn("_top", F.from_json(wrapped, _WRAPPED, _PARSE_OPTIONS))
-    event = F.get(F.col("_top.events"), F.lit(0))
-    is_object = F.coalesce(F.col("_top.end") & (F.size("_top.events") == 1) & event.isNotNull(), F.lit(False))
+    mark = F.xxhash64(payload_col).cast("string")
+    wrapped = F.concat(F.lit("["), F.col(payload_col), F.lit(',{"end":"'), mark, F.lit('"}]'))
+    parsed = df.withColumns({"_top": F.from_json(wrapped, T.ArrayType(_EVENT_FIELDS), _PARSE_OPTIONS), "_mark": mark})
+    event, end = F.get("_top", F.lit(0)), F.get("_top", F.lit(1))["end"]
+    is_object = F.coalesce((F.size("_top") == 2) & event.isNotNull() & (end == F.col("_mark")), F.lit(False))
 
     def text(path: str) -> Column:
         value = event
         for part in path.split("."):
             value = value[part]
+        if part in ("type", "login", "name"):
+            value = F.when(~F.is_variant_null(value), value)
         return F.when(is_object, value).alias(path.replace(".", "_"))
 
-    return parsed.withColumn(name, F.struct(is_object.alias("is_object"), *map(text, FIELD_PATHS))).drop("_top")
+    return parsed.withColumn(name, F.struct(is_object.alias("is_object"), *map(text, FIELD_PATHS))).drop("_top", "_mark")
 
 
 def typed_event_columns(fields: Column) -> list[Column]:
     """The nine typed event columns from a :func:`with_json_fields` struct."""
     return [
         to_long_strict(fields["id"]).alias("event_id"),
-        fields["type"].alias("event_type"),
+        json_string(fields["type"]).alias("event_type"),
         to_utc_timestamp_strict(fields["created_at"]).alias("created_at"),
         to_long_strict(fields["actor_id"]).alias("actor_id"),
-        fields["actor_login"].alias("actor_login"),
+        json_string(fields["actor_login"]).alias("actor_login"),
         to_long_strict(fields["repo_id"]).alias("repo_id"),
-        fields["repo_name"].alias("repo_name"),
+        json_string(fields["repo_name"]).alias("repo_name"),
         to_long_strict(fields["org_id"]).alias("org_id"),
-        fields["org_login"].alias("org_login"),
+        json_string(fields["org_login"]).alias("org_login"),
     ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.expressions import percent
-from forgepulse.operators.parse import parse_events
+from forgepulse.operators.parse import json_string, parse_events
 from forgepulse.plans.reports import latest_repo_name
 
 
@@ -64,13 +64,20 @@ def trending_repos(events: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
 
 def pushed_commits(payload: str) -> Column:
     """The commits of a push event's JSON text that have a string ``sha``, as (sha, email)."""
-    commits = F.try_variant_get(F.try_parse_json(payload), "$.payload.commits", "array<variant>")
 
-    def string_at(commit: Column, path: str) -> Column:
-        is_string = F.schema_of_variant(F.try_variant_get(commit, path, "variant")) == "STRING"
-        return F.when(is_string, F.try_variant_get(commit, path, "string"))
+    def read(commit: str) -> Column:
+        return F.from_json(payload, f"payload struct<commits array<{commit}>>")["payload"]["commits"]
 
-    found = F.transform(commits, lambda c: F.struct(string_at(c, "$.sha").alias("sha"), string_at(c, "$.author.email").alias("email")))
+    def texts(sha: Column, email: Column) -> Column:
+        return F.struct(json_string(sha).alias("sha"), json_string(email).alias("email"))
+
+    # Objects may repeat a key, which variants refuse; a list with other things in it reads as variants only.
+    objects = F.transform(read("struct<sha variant, author struct<email variant>>"), lambda c: texts(c["sha"], c["author"]["email"]))
+    mixed = F.transform(
+        read("variant"),
+        lambda c: texts(F.try_variant_get(c, "$.sha", "variant"), F.try_variant_get(c, "$.author.email", "variant")),
+    )
+    found = F.coalesce(objects, mixed)
     return F.filter(F.coalesce(found, F.array().cast("array<struct<sha:string,email:string>>")), lambda c: c["sha"].isNotNull())
 
 

@@ -1,15 +1,12 @@
 import os
 import tempfile
-from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import SparkSession
 
-os.environ.setdefault("TZ", "UTC")
-
+from table_rows import data_root
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+os.environ.setdefault("TZ", "UTC")
 
 
 @pytest.fixture(scope="session")
@@ -38,22 +35,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
-
-
-def normalize(value):
-    """Comparable form of one result cell (UTC-naive times, rounded floats)."""
-    if isinstance(value, datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, float):
-        return round(value, 6)
-    if hasattr(value, "item"):
-        return normalize(value.item())
-    return value
-
-
-def canonical(rows) -> list:
-    """Rows as sorted tuples of normalized cells (a multiset)."""
-    out = [tuple(normalize(v) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, repr(type(v)), repr(v)) for v in r))

@@ -40,3 +40,9 @@ def test_anti_join_with_ranges_equals_plain_anti_join(spark):
     fast = new_events(candidates, stored, ranges=id_ranges(candidates))
     plain = new_events(candidates, stored)
     assert sorted(r[0] for r in fast.collect()) == sorted(r[0] for r in plain.collect()) == [1, 3, 5, 6]
+
+
+def test_ranges_hold_for_ids_at_both_ends_of_64_bits(spark):
+    ids = [-(1 << 63), -5, 7, (1 << 63) - 1]
+    ranges = id_ranges(ids_frame(spark, ids))
+    assert all(covered(ranges, i) for i in ids) and not covered(ranges, 1 << 62)

@@ -92,6 +92,7 @@ def test_only_one_complete_object_is_an_event(spark):
     # deliberately corrupted text, made up for the test
     bad = [
         '{"id":"1"} trailing', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id":"1"}]', "{'id':'3'}", '{"id":"8","x":NaN}',
+        '{"id":"1"}],"end":true,"x":[', '{"id":"1"}],"events":[{"id":"2"}', '{"id":"1"},{"end":"1"', '{"id":"1"},{"end":"1"}',
         '{"id":"1"', "", "[]", "null", '"{}"', '[{"id":"1"}]', "not json", "1",
     ]
     rows = parse_events(spark.createDataFrame(list(enumerate(good + bad)), "raw_id long, payload string")).collect()
@@ -102,3 +103,20 @@ def test_a_quoted_object_is_no_object(spark):
     payload = '{"id":"1","actor":"{\\"id\\":9}","repo":{"id":3,"name":"r"},"org":{"id":{"a":1},"login":"o"}}'
     row = parse_events(spark.createDataFrame([(1, payload)], "raw_id long, payload string")).first()
     assert (row.event_id, row.actor_id, row.repo_id, row.repo_name, row.org_login) == (1, None, 3, "r", "o")
+
+
+def test_names_that_are_no_strings_are_null(spark):
+    payloads = [
+        '{"id":"1","type":5,"actor":{"id":2,"login":{"a":1}},"repo":{"id":3,"name":["r"]},"org":{"id":4,"login":true}}',
+        '{"id":"1","type":"5","actor":{"id":2,"login":"{\\"a\\":1}"},"repo":{"id":3,"name":""},"org":{"id":4,"login":"o"}}',
+    ]
+    rows = parse_events(spark.createDataFrame(list(enumerate(payloads)), "raw_id long, payload string")).orderBy("raw_id").collect()
+    names = [(r.event_type, r.actor_login, r.repo_name, r.org_login) for r in rows]
+    assert names == [(None, None, None, None), ("5", '{"a":1}', "", "o")]
+    assert {(r.actor_id, r.repo_id, r.org_id) for r in rows} == {(2, 3, 4)}
+
+
+def test_field_quality_tells_unusable_names_from_missing_ones(spark):
+    payloads = ['{"id":"1","type":5}', '{"id":"1","type":null}', '{"id":"1"}', '{"id":"1","type":"PushEvent"}']
+    rows = payload_field_quality(spark.createDataFrame(list(enumerate(payloads)), "raw_id long, payload string")).collect()
+    assert [(r.present, r.missing, r.unusable) for r in rows if r.field == "type"] == [(2, 2, 1)]

@@ -5,11 +5,11 @@ import os
 import duckdb
 import pytest
 
-from conftest import canonical, data_root
 from forgepulse.jobs import gold as gold_jobs
 from forgepulse.jobs import reports as report_jobs
 from forgepulse.jobs import stored as stored_jobs
 from forgepulse.jobs.reference_sql import reference_sql
+from table_rows import canonical, data_root
 
 JOBS = {
     "parse_events": gold_jobs.parse_events_job,

@@ -31,3 +31,12 @@ def test_commits_count_once_per_repository(spark):
         (11, 1, 1, 1, None, None),
         (12, 1, 0, 0, None, None),
     ]
+
+
+def test_commits_count_whatever_else_the_event_holds(spark):
+    payloads = [
+        '{"id":"1","x":1,"x":2,"type":"PushEvent","repo":{"id":1},"payload":{"commits":[{"sha":"a","n":1,"n":2},{"sha":"b","author":7}]}}',
+        '{"id":"2","type":"PushEvent","repo":{"id":2},"payload":{"commits":[{"sha":"a","author":{"email":"e"}},5,"{\\"sha\\":\\"b\\"}",[1]]}}',
+    ]
+    raw = spark.createDataFrame([(i, 1, datetime(2024, 2, 1), "f", p) for i, p in enumerate(payloads)], RAW_SCHEMA)
+    assert sorted(r[:4] for r in repo_commit_activity(raw).collect()) == [(1, 1, 2, 0), (2, 1, 1, 1)]
