@@ -1,10 +1,10 @@
 """Mine phrases of words that go together, counting only what may be frequent.
 
 A phrase can't be more frequent than its parts.  A sample of the documents
-proposes frequent words and phrases; a pass over all documents then counts
-these and their negative border: everything whose parts were all proposed.
-Where the border turns out to be frequent, the sample was wrong, and further
-passes count what follows from it, until nothing new does.
+proposes frequent words and phrases.  A pass over all documents counts these,
+and by their hashes also their negative border: everything else whose parts
+were all proposed.  What turns out to be frequent there was missed by the
+sample; further passes count it and what follows from it, until nothing does.
 """
 
 from __future__ import annotations
@@ -31,92 +31,105 @@ BLOCK = 1 << 20
 END = b"\xff"
 _BYTES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", END * 10 + b" ")
 
-COUNTS = "lang string, words int, phrase string, hash long, n long"
-
 
 def split_words(text: bytes) -> list[bytes]:
     """Words, A-Z in lower case, with ``END`` between pieces."""
     return text.lower().translate(_BYTES).replace(END, b" " + END + b" ").split()
 
 
-class _Numbers(dict):
-    """Numbers new words as they come; ``END`` is 0."""
+class _Block(dict):
+    """The words of some texts of one language, as numbers in the order they first come; ``END`` is 0."""
+
+    def __init__(self, lang: str) -> None:
+        super().__init__({END: 0})
+        self.lang, self.texts, self.size, self.words = lang, [], 0, 0
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         return number
 
+    def add(self, text: bytes) -> None:
+        words = split_words(text)
+        numbers = np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+        self.texts += [numbers, np.zeros(1, np.int32)]
+        self.size += len(words) + 1
+        self.words += int(np.count_nonzero(numbers))
+
 
 def _held(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slot = hashes >> np.uint64(64 - TABLE_BITS)
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
 
 
-def count_block(docs: list[list[bytes]], most: int, table: np.ndarray | None, before: np.ndarray | None) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray]]:
-    """(words, phrases, hashes, counts) for each length up to ``most``.
+def _distinct(words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First place and number of the different runs of ``length`` words that begin at ``at``."""
+    same = np.zeros(len(at), np.int64)
+    for i in range(length):
+        _, first, same, n = np.unique((same << 32) | words[at + i], return_index=True, return_inverse=True, return_counts=True)
+    return at[first], n
+
 
-    Counts a phrase if ``table`` holds all its parts (None holds everything)
-    and ``before`` does not, which an earlier pass has counted.
+def count_block(block: _Block, most: int, table: np.ndarray | None, before: np.ndarray | None) -> Iterator[tuple[np.ndarray, list[bytes] | None, np.ndarray]]:
+    """(hashes, phrases, counts) of phrases of up to ``most`` words that are due in this pass.
+
+    Due are phrases that ``table`` holds, and without their text those that it
+    lacks but whose parts it holds; not those that the pass with the table
+    ``before`` has counted likewise.  Without a table, all are due as hashes.
     """
-    numbers = _Numbers({END: 0})
-    words = np.concatenate([np.fromiter(map(numbers.__getitem__, [*doc, END]), np.int64, len(doc) + 1) for doc in docs])
-    names = list(numbers)
-    single = np.fromiter(map(xxh64_intdigest, names), np.uint64, len(names))[words]
-    # For the phrases that begin at each word: number, hash, and whether to go on with them.
-    same, hashes = words, single
-    fits, counted = words > 0, np.zeros(len(words), bool) if before is not None else None
+    words, names = np.concatenate(block.texts).astype(np.int64), list(block)
+    seed = xxh64_intdigest(block.lang)
+    single = np.array([xxh64_intdigest(name, seed) for name in names], np.uint64)[words]
+    hashes, fits = single, words > 0
+    fitted = fits if before is not None else np.zeros(len(words), bool)
     for length in range(1, most + 1):
         if length > 1:
             reach = len(words) - length + 1
             if reach <= 0:
                 return
-            known = fits if table is None else fits & _held(table, hashes)
-            seen = None if before is None else counted & _held(before, hashes)
-            fits = known[:reach] & known[1 : reach + 1] & (words[length - 1 :] > 0)
-            counted = None if before is None else seen[:reach] & seen[1 : reach + 1]
-            pairs = (same[:reach] << 32) | words[length - 1 :]
+            fits = held[:reach] & held[1 : reach + 1] & (words[length - 1 :] > 0)
+            fitted = was_held[:reach] & was_held[1 : reach + 1] & fits
             hashes = (hashes[:reach] ^ single[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
             hashes ^= hashes >> np.uint64(32)
             hashes *= np.uint64(0xD6E8FEB86659FD93)
-        else:
-            pairs, counted = words, (fits if before is not None else None)
-        at = np.flatnonzero(fits)
-        found, first, number, n = np.unique(pairs[at], return_index=True, return_inverse=True, return_counts=True)
-        same = np.zeros(len(pairs), np.int64)
-        same[at] = number
-        new = np.ones(len(found), bool) if counted is None else ~counted[at[first]]
-        starts = at[first[new]]
+        known = np.zeros(len(fits), bool) if table is None else fits & _held(table, hashes)
+        was_known = np.zeros(len(fits), bool) if before is None else fitted & _held(before, hashes)
+        border = np.unique(hashes[fits & ~known & ~fitted], return_counts=True)
+        yield border[0], None, border[1]
+        starts, n = _distinct(words, np.flatnonzero(known & ~was_known), length)
         parts = [[names[w] for w in words[starts + i]] for i in range(length)]
-        yield length, list(map(b" ".join, zip(*parts))), hashes[starts], n[new]
+        yield hashes[starts], list(map(b" ".join, zip(*parts))), n
+        held, was_held = (fits, fitted) if table is None else (known, was_known)
 
 
 def count_phrases(docs: DataFrame, most: int, table: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
-    """(lang, words, phrase, hash, n): exact counts of the phrases that :func:`count_block` counts."""
-    context = docs.sparkSession.sparkContext
-    tables = context.broadcast((table, before))
-    schema = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("hash", pa.int64()), ("n", pa.int64())])
+    """(hash, lang, phrase, n) of the phrases due in this pass, see :func:`count_block`.
+
+    Those counted by hash alone have neither lang nor phrase.  The phrase of no
+    words counts all words of a language.
+    """
+    tables = docs.sparkSession.sparkContext.broadcast((table, before))
+    schema = pa.schema([("hash", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
-    def block(lang: str, texts: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
-        for length, phrases, hashes, n in count_block(texts, most, *tables.value):
-            columns = [[lang] * len(n), np.full(len(n), length, np.int32), pa.array(phrases, pa.binary()).cast(pa.string()), hashes.view(np.int64), n]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+    def rows(block: _Block) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip((0, block.lang, "", block.words), schema.types)], schema=schema)
+        for hashes, phrases, n in count_block(block, most, *tables.value):
+            texts = pa.nulls(len(n), pa.string()) if phrases is None else pa.array(phrases, pa.binary()).cast(pa.string())
+            lang = pa.array([None if phrases is None else block.lang], pa.string()).take(pa.array(np.zeros(len(n), np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), lang, texts, pa.array(n, pa.int64())], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[list[bytes]]] = {}
-        size: dict[str, int] = {}
+        blocks: dict[str, _Block] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
-                words = split_words(text.as_py())
-                held.setdefault(lang, []).append(words)
-                size[lang] = size.get(lang, 0) + len(words)
-                if size[lang] >= BLOCK:
-                    yield from block(lang, held.pop(lang))
-                    size[lang] = 0
-        for lang, texts in held.items():
-            yield from block(lang, texts)
+                block = blocks.setdefault(lang, _Block(lang))
+                block.add(text.as_py())
+                if block.size >= BLOCK:
+                    yield from rows(blocks.pop(lang))
+        for block in blocks.values():
+            yield from rows(block)
 
-    partial = docs.select("lang", "text").mapInArrow(count, COUNTS)
-    return partial.groupBy("lang", "words", "phrase").agg(F.min("hash").alias("hash"), F.sum("n").alias("n"))
+    partial = docs.select("lang", "text").mapInArrow(count, "hash long, lang string, phrase string, n long")
+    return partial.groupBy("hash", "lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def phrase_table(phrases: DataFrame) -> np.ndarray:
@@ -130,17 +143,17 @@ def phrase_table(phrases: DataFrame) -> np.ndarray:
 
 
 def frequent_phrases(docs: DataFrame, most: int, least: int, sample: float) -> DataFrame:
-    """(lang, words, phrase, n) of all words, and of all phrases of up to ``most`` words found ``least`` times."""
+    """(lang, phrase, n) of all phrases of up to ``most`` words found ``least`` times; the empty phrase counts all words."""
     drawn = docs.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < int(sample * (1 << 20)))
-    proposed = count_phrases(drawn, most - 1).where(F.col("n") >= max(1, int(least * sample)))
-    table, before, passes = phrase_table(proposed), None, []
+    table, before, passes = phrase_table(count_phrases(drawn, most).where(F.col("n") >= max(2, int(least * sample)))), None, []
     while True:
-        counts = count_phrases(docs, most, table, before).where((F.col("words") == 1) | (F.col("n") >= least))
+        counts = count_phrases(docs, most, table, before).where((F.col("n") >= least) | (F.col("phrase") == ""))
         passes.append(materialize(counts, "phrase-counts"))
-        grown = table | phrase_table(passes[-1].where((F.col("words") < most) & (F.col("n") >= least)))
-        if (grown == table).all():
-            return reduce(DataFrame.union, passes).select("lang", "words", "phrase", "n")
-        table, before = grown, table
+        missed = phrase_table(passes[-1].where("phrase IS NULL"))
+        if not missed.any():
+            totals = passes[0].where("phrase = ''")
+            return reduce(DataFrame.union, [totals, *(p.where("phrase <> ''") for p in passes)]).select("lang", "phrase", "n")
+        table, before = table | missed, table
 
 
 def phrase_scores(counts: DataFrame, least: int) -> DataFrame:
@@ -149,7 +162,7 @@ def phrase_scores(counts: DataFrame, least: int) -> DataFrame:
     The score is ``floor(1000000 a a / (l r))`` for the cut in two where it is
     lowest, in exact decimals.
     """
-    frequent = counts.where(F.col("n") >= least)
+    frequent = counts.where((F.col("n") >= least) & (F.col("phrase") != "")).withColumn("words", F.size(F.split("phrase", " ")))
     cut = F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")
     cuts = frequent.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), cut)
     first = F.call_function("substring_index", F.col("phrase"), F.lit(" "), F.col("k"))
@@ -167,7 +180,7 @@ def phrase_scores(counts: DataFrame, least: int) -> DataFrame:
 
 
 def phrase_collocations(
-    docs: DataFrame, most: int = 3, least: int = 10, covered: int = 50, top: int = 2000, sample: float = 0.125
+    docs: DataFrame, most: int = 3, least: int = 10, covered: int = 50, top: int = 2000, sample: float = 1 / 16
 ) -> DataFrame:
     """The phrases of two to ``most`` words that go together best, for each language.
 
@@ -197,7 +210,7 @@ def phrase_collocations(
     kept = scored.join(most_in, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = counts.where("phrase = ''").select("lang", "n")
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
