@@ -26,6 +26,9 @@ PARTS = 4
 #: Rounds that join large groups through single members before all pairs left are compared.
 HUB_ROUNDS = 2
 
+#: 64-bit numbers in a set's sketch.
+SKETCH = 8
+
 #: Words whose hashes a task remembers.
 REMEMBERED = 1_000_000
 
@@ -61,21 +64,31 @@ def _prefix(n: Column | int, percent: int, larger: bool) -> Column | int:
     return n - (needed // whole if isinstance(n, int) else F.call_function("div", needed, F.lit(whole))) + 1
 
 
+def sketch(members: np.ndarray) -> np.ndarray:
+    """A bit per place in 512, set if an odd number of hashes falls there.
+
+    Every member that only one of two sets has flips one bit, so the sets
+    differ by at least as many members as their sketches by bits.
+    """
+    odd = np.bincount((members & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_sets(texts: DataFrame, length: int, percent: int | None = None) -> DataFrame:
-    """(text_key, set_key, n, through, members) for every row with text_key and text.
+    """(doc_id, text_key, set_key, n, sketch, through, members) for every row with doc_id, text_key and text.
 
     ``set_key`` is equal for equal sets.  Without ``percent``, ``members`` is
     the whole set.  With it, only the parts of the hash space that hold the
     set's prefix are given; ``through[p]`` counts members up to part ``p``.
     """
-    names = "doc_id long, text_key long, set_key binary, n long, through array<int>, members array<long>"
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+    names = "doc_id long, text_key long, set_key binary, n long, sketch array<long>, through array<int>, members array<long>"
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         borders = np.array([(p + 1) * 2**64 // PARTS - 1 for p in range(PARTS)], np.uint64)
         for batch in batches:
-            keys, sizes, through, members = [], [], [], []
+            keys, sizes, sketches, through, members = [], [], [], [], []
             for text in batch["text"].to_pylist():
                 whole = shingle_set(text, length, hashes)
                 ends = np.searchsorted(whole, borders, "right")
@@ -83,9 +96,10 @@ def shingle_sets(texts: DataFrame, length: int, percent: int | None = None) -> D
                     ends = ends[: int(np.searchsorted(ends, _prefix(len(whole), percent, True))) + 1]
                 keys.append(xxh3_128_digest(whole.tobytes()))
                 sizes.append(len(whole))
+                sketches.append(sketch(whole))
                 through.append(ends.astype(np.int32))
                 members.append(whole[: ends[-1]].view(np.int64))
-            columns = [batch["doc_id"], batch["text_key"], keys, sizes, through, members]
+            columns = [batch["doc_id"], batch["text_key"], keys, sizes, sketches, through, members]
             yield pa.RecordBatch.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)], [n.split()[0] for n in names.split(", ")]
             )
@@ -122,7 +136,17 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.where(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("src", "dst")
 
 
-def hub_pairs(posts: DataFrame, members: DataFrame, seed: int) -> DataFrame:
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether rows ``a`` and ``b`` with n and the bits that all or some of their sketches have may hold similar sets."""
+
+    def only(x: str, y: str, i: int) -> Column:
+        return F.col(f"{x}.all{i}").bitwiseAND(F.bitwise_not(F.col(f"{y}.some{i}")))
+
+    apart = reduce(Column.__add__, [F.bit_count(only(a, b, i).bitwiseOR(only(b, a, i))) for i in range(SKETCH)])
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def hub_pairs(posts: DataFrame, members: DataFrame, percent: int, seed: int) -> DataFrame:
     """Every member of a group with its group's first and with one group for each rare member it has.
 
     As many pairs as rows: a large group of near copies is joined through a
@@ -130,9 +154,9 @@ def hub_pairs(posts: DataFrame, members: DataFrame, seed: int) -> DataFrame:
     """
     hubs = posts.groupBy("member").agg(F.min_by("group", F.xxhash64("group", F.lit(seed))).alias("hub"))
     met = posts.join(hubs, "member").select("group", "hub").union(posts.select("group", F.col("group").alias("hub"))).distinct()
-    ends = members.select(F.col("node").alias("hub"), F.col("component").alias("other"))
-    pairs = met.join(members, "group").join(ends, "hub").where("component <> other")
-    return pairs.select(F.least("node", "hub").alias("src"), F.greatest("node", "hub").alias("dst")).distinct()
+    sides = met.join(members.alias("a"), "group").join(members.alias("b"), F.col("hub") == F.col("b.node"))
+    pairs = sides.where((F.col("a.component") != F.col("b.component")) & _may_be_similar("a", "b", percent))
+    return pairs.select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")).distinct()
 
 
 def remaining_pairs(posts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -140,10 +164,12 @@ def remaining_pairs(posts: DataFrame, members: DataFrame, percent: int) -> DataF
 
     Groups are split by component.  Of any two that differ, at least one lies
     outside the most frequent component of a shared member, so only those are
-    paired with the others.  Pairs of groups pass the filters on size and on
-    the overlap still possible after the shared member before they are expanded.
+    paired with the others.  Pairs of groups pass the filters on size, on the
+    overlap still possible after the shared member and on sketches before they
+    are expanded, and pairs of members the last one again.
     """
-    units = posts.join(members.select("group", "component").distinct(), "group")
+    bits = [f(f"{name}{i}").alias(f"{name}{i}") for i in range(SKETCH) for name, f in (("all", F.bit_and), ("some", F.bit_or))]
+    units = posts.join(members.groupBy("group", "component").agg(*bits), "group")
     counts = units.groupBy("member", "component").agg(F.count("*").alias("rows"))
     main = counts.groupBy("member").agg(F.max_by("component", F.struct("rows", "component")).alias("main"))
     outside = units.join(main, "member").where("component <> main").drop("main")
@@ -157,14 +183,17 @@ def remaining_pairs(posts: DataFrame, members: DataFrame, percent: int) -> DataF
         & (100 * low >= percent * high)
         & (place < _prefix(low, percent, False))
         & (left * (100 + percent) >= percent * (low + high))
+        & _may_be_similar("a", "b", percent)
     )
     met = a.join(b, (F.col("a.member") == F.col("b.member")) & possible).select(
         F.struct("a.group", "a.component").alias("one"), F.struct("b.group", "b.component").alias("two")
     )
     met = met.select(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct()
-    of = members.select(F.struct("group", "component").alias("unit"), "node")
-    expanded = met.join(of.toDF("one", "src"), "one").join(of.toDF("two", "dst"), "two")
-    return expanded.select("src", "dst")
+    of = members.withColumn("unit", F.struct("group", "component"))
+    expanded = met.join(of.alias("a"), F.col("one") == F.col("a.unit")).join(
+        of.alias("b"), (F.col("two") == F.col("b.unit")) & _may_be_similar("a", "b", percent)
+    )
+    return expanded.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
 
 
 def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataFrame:
@@ -179,14 +208,16 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> Da
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     rows = materialize(shingle_sets(texts, length, percent), "join-sets")
-    kept = F.min_by(F.struct("text_key", "through", "members"), "text_key").alias("kept")
+    kept = F.min_by(F.struct("text_key", "sketch", "through", "members"), "text_key").alias("kept")
     equal = rows.where("n > 0").groupBy("set_key", "n").agg(F.min("doc_id").alias("first"), kept)
     nodes = equal.select("set_key", "n", "first", "kept.*").withColumn("node", F.monotonically_increasing_id())
     nodes = materialize(nodes, "join-nodes")
     prefixes = shared_prefixes(nodes, percent).groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("place", "member"))).alias("prefix"))
     prefixes = materialize(prefixes, "join-prefixes")
     groups = materialize(prefixes.groupBy("n", "prefix").agg(F.min("node").alias("group")), "join-groups")
-    members = materialize(prefixes.join(groups, ["n", "prefix"]).select("node", "group"), "join-members")
+    bits = [F.get("sketch", F.lit(i)).alias(f"{name}{i}") for i in range(SKETCH) for name in ("all", "some")]
+    sketches = nodes.select("node", *bits)
+    members = materialize(prefixes.join(groups, ["n", "prefix"]).join(sketches, "node").select("node", "group", "n", *sketches.columns[1:]), "join-members")
     posts = groups.select("group", "n", F.inline("prefix")).select("group", "n", "member", F.col("place").cast("long"))
 
     wanted = nodes.join(members, "node", "left_semi").select("node", "set_key", "text_key")
@@ -195,10 +226,10 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> Da
 
     links, joined = [], members.withColumn("component", F.col("node"))
     for step in range(HUB_ROUNDS + 1):
-        pairs = remaining_pairs(posts, joined, percent) if step == HUB_ROUNDS else hub_pairs(posts, joined, step)
+        pairs = remaining_pairs(posts, joined, percent) if step == HUB_ROUNDS else hub_pairs(posts, joined, percent, step)
         links.append(materialize(similar_pairs(pairs, sets, percent), "join-links"))
         components = materialize(connected_components(reduce(DataFrame.union, links)), "join-components")
-        joined = members.join(components, "node", "left").select("node", "group", F.coalesce("component", "node").alias("component"))
+        joined = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
     linked = nodes.select("node", "set_key", "first").join(components, "node", "left")
     label = F.coalesce("component", "node")
