@@ -75,6 +75,7 @@ def count_block(block: _Block, most: int, table: np.ndarray | None, before: np.n
     Due are phrases that ``table`` holds, and without their text those that it
     lacks but whose parts it holds; not those that the pass with the table
     ``before`` has counted likewise.  Without a table, all are due as hashes.
+    Half a hash is enough: where two meet, the next pass counts both.
     """
     words, names = np.concatenate(block.texts).astype(np.int64), list(block)
     seed = xxh64_intdigest(block.lang)
@@ -93,11 +94,11 @@ def count_block(block: _Block, most: int, table: np.ndarray | None, before: np.n
             hashes *= np.uint64(0xD6E8FEB86659FD93)
         known = np.zeros(len(fits), bool) if table is None else fits & _held(table, hashes)
         was_known = np.zeros(len(fits), bool) if before is None else fitted & _held(before, hashes)
-        border = np.unique(hashes[fits & ~known & ~fitted], return_counts=True)
-        yield border[0], None, border[1]
+        border = np.unique(hashes[fits & ~known & ~fitted] >> np.uint64(32), return_counts=True)
+        yield border[0] << np.uint64(32), None, border[1]
         starts, n = _distinct(words, np.flatnonzero(known & ~was_known), length)
         parts = [[names[w] for w in words[starts + i]] for i in range(length)]
-        yield hashes[starts], list(map(b" ".join, zip(*parts))), n
+        yield np.zeros(len(n), np.uint64), list(map(b" ".join, zip(*parts))), n
         held, was_held = (fits, fitted) if table is None else (known, was_known)
 
 
