@@ -119,6 +119,11 @@ def archive_name(hour: str | Column) -> Column:
     return F.concat(F.date_format(col(hour), "yyyy-MM-dd-H"), F.lit(".json.gz"))
 
 
+def is_archive_name(name: str | Column) -> Column:
+    """Whether a file is named exactly like an hourly archive: a real date and an hour without padding."""
+    return F.coalesce(archive_name(archive_hour_from_name(name)) == col(name), F.lit(False))
+
+
 def archive_hour_from_name(name: str | Column) -> Column:
     """The UTC hour an archive name stands for, or NULL for other names."""
     n = col(name)

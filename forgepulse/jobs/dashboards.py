@@ -11,8 +11,9 @@ from forgepulse.plans import dashboards
 from forgepulse.plans.load import load_silver
 from forgepulse.plans.refresh import RefreshRun, plan_refresh
 from forgepulse.plans.store import EventStore
+from forgepulse.plans.validated import current, plan_validated_refresh
 from forgepulse.session import run_time
-from forgepulse.sources.tables import read_raw
+from forgepulse.sources.tables import read_raw, read_silver
 
 
 def dashboard_datasets(run: RefreshRun) -> dict[str, DataFrame]:
@@ -49,3 +50,11 @@ def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_silver(store, read_raw(spark, tables_dir))
     run = plan_refresh(store, gold_inputs(spark, tables_dir), run_time()).run()
     return refresh_dashboards(store, run)
+
+
+def validated_dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the dashboards from the stored events that pass the checks; returns the quarantined rows."""
+    store = open_store(spark, tables_dir, "validated-dashboards", with_base=False)
+    for step in plan_validated_refresh(store, read_silver(spark, tables_dir)):
+        step()
+    return current(store, "quarantine")

@@ -8,6 +8,7 @@ from forgepulse.operators.parse import parse_events, rejected_events
 from forgepulse.plans import reports, trends
 from forgepulse.session import use_utc
 from forgepulse.sources import archives
+from forgepulse.sources.landed import archive_completeness, broken_archives, inspect_objects
 from forgepulse.sources.tables import read_raw, read_silver, read_table
 
 
@@ -145,3 +146,15 @@ def repo_commit_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pushes, commits and commit authors per repository, from the raw records."""
     use_utc(spark)
     return trends.repo_commit_activity(read_raw(spark, tables_dir))
+
+
+def archive_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed archives that are broken or much shorter than is usual for their hour of day."""
+    use_utc(spark)
+    return archive_completeness(inspect_objects(read_table(spark, tables_dir, "archive_objects")))
+
+
+def broken_archive_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects that landed broken, their fault and the whole copy of the archive, if there is one."""
+    use_utc(spark)
+    return broken_archives(inspect_objects(read_table(spark, tables_dir, "archive_objects")))

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.plans.backlog import catch_up
 from forgepulse.plans.load import load_report, load_silver, plan_load
 from forgepulse.plans.refresh import (
     EVENT_DISTRIBUTION,
@@ -222,3 +223,9 @@ def bronze_csv_staging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'bronze-csv')}/bronze"
     write_bronze_csv(read_raw(spark, tables_dir), path)
     return read_bronze_csv(spark, path)
+
+
+def backlog_catch_up_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw records day by day and refresh the gold tables after each; one report row per load."""
+    store = open_store(spark, tables_dir, "backlog")
+    return catch_up(store, read_raw(spark, tables_dir), gold_inputs(spark, tables_dir), run_time())

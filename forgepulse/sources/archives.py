@@ -65,23 +65,33 @@ def archive_gaps(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _is_whole(content: bytes) -> bool:
-    """Whether the bytes are complete gzip members to their end."""
-    at, size = 0, len(content)
-    while at < size:
+def _decompressed(content: bytes) -> Iterator[bytes]:
+    """The text of complete gzip members in blocks; anything else, or nothing, is a ``zlib.error``."""
+    if not content:
+        raise zlib.error("no content")
+    at = 0
+    while at < len(content):
         member = zlib.decompressobj(31)
-        try:
-            while not member.eof:
-                block = content[at : at + BLOCK]
-                if not block:
-                    return False
-                member.decompress(block, BLOCK)
-                while member.unconsumed_tail and not member.eof:
-                    member.decompress(member.unconsumed_tail, BLOCK)
-                at += len(block) - len(member.unused_data)
-        except zlib.error:
-            return False
-    return size > 0
+        while not member.eof:
+            block = content[at : at + BLOCK]
+            if not block:
+                raise zlib.error("cut off")
+            yield member.decompress(block, BLOCK)
+            while member.unconsumed_tail and not member.eof:
+                yield member.decompress(member.unconsumed_tail, BLOCK)
+            at += len(block) - len(member.unused_data)
+
+
+def count_lines(content: bytes) -> int | None:
+    """Lines of a whole archive, None for a broken one; text after the last line feed is a line."""
+    lines, last = 0, b"\n"
+    try:
+        for block in _decompressed(content):
+            lines += block.count(b"\n")
+            last = block[-1:] or last
+    except zlib.error:
+        return None
+    return lines + (last != b"\n")
 
 
 def _lines(content: bytes) -> Iterator[bytes]:
@@ -104,7 +114,7 @@ def archive_lines(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
                 name = path.rsplit("/", 1)[-1]
-                lines = _lines(content) if _is_whole(content) else iter([None])
+                lines = _lines(content) if count_lines(content) is not None else iter([None])
                 while block := list(islice(lines, 10_000)):
                     texts = [None if line is None else line.decode("utf-8", "replace") for line in block]
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(block)), pa.array(texts, pa.string())], ["file_name", "line"])
