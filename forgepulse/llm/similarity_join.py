@@ -24,7 +24,7 @@ from forgepulse.sources.tables import read_table
 PARTS = 4
 
 #: Rounds that join large groups through single members before all pairs left are compared.
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 
 #: 64-bit numbers in a set's sketch.
 SKETCH = 8
