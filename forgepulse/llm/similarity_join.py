@@ -1,8 +1,9 @@
 """Documents whose sets of word runs overlap almost entirely, by a grouped prefix join.
 
 Two such sets must share one of their rarest members, so only those are
-compared.  Documents that have the same rare members and size form one group;
-groups are paired and filtered first and their members verified afterwards.
+compared.  Documents that have the same rare members and size form one group.
+Groups are paired first, so that most copies are joined through a few of them;
+then they are expanded, and the pairs left are filtered and verified.
 """
 
 from __future__ import annotations
@@ -137,12 +138,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether rows ``a`` and ``b`` with n and the bits that all or some of their sketches have may hold similar sets."""
-
-    def only(x: str, y: str, i: int) -> Column:
-        return F.col(f"{x}.all{i}").bitwiseAND(F.bitwise_not(F.col(f"{y}.some{i}")))
-
-    apart = reduce(Column.__add__, [F.bit_count(only(a, b, i).bitwiseOR(only(b, a, i))) for i in range(SKETCH)])
+    """Whether the sketches of rows ``a`` and ``b`` leave room for an overlap of ``percent``."""
+    apart = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}"))) for i in range(SKETCH)])
     return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
@@ -162,21 +159,18 @@ def hub_pairs(posts: DataFrame, members: DataFrame, percent: int, seed: int) ->
 def remaining_pairs(posts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """All pairs that may be similar and are not joined yet.
 
-    Groups are split by component.  Of any two that differ, at least one lies
-    outside the most frequent component of a shared member, so only those are
-    paired with the others.  Pairs of groups pass the filters on size, on the
-    overlap still possible after the shared member and on sketches before they
-    are expanded, and pairs of members the last one again.
+    Groups are expanded.  Of any two sets in different components, at least one
+    lies outside the most frequent component of a shared member, so only those
+    are paired with the others.  A pair must pass the filters on size, on the
+    overlap still possible after the shared member, and on sketches.
     """
-    bits = [f(f"{name}{i}").alias(f"{name}{i}") for i in range(SKETCH) for name, f in (("all", F.bit_and), ("some", F.bit_or))]
-    units = posts.join(members.groupBy("group", "component").agg(*bits), "group")
-    counts = units.groupBy("member", "component").agg(F.count("*").alias("rows"))
+    rows = posts.drop("n").join(members, "group").drop("group")
+    counts = rows.groupBy("member", "component").agg(F.count("*").alias("rows"))
     main = counts.groupBy("member").agg(F.max_by("component", F.struct("rows", "component")).alias("main"))
-    outside = units.join(main, "member").where("component <> main").drop("main")
-    a, b = outside.alias("a"), units.alias("b")
-    first = F.struct("a.n", "a.group") <= F.struct("b.n", "b.group")
+    outside = rows.join(main, "member").where("component <> main").drop("main")
+    a, b = outside.alias("a"), rows.alias("b")
     low, high = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-    place = F.when(first, F.col("a.place")).otherwise(F.col("b.place"))
+    place = F.when(F.struct("a.n", "a.node") <= F.struct("b.n", "b.node"), F.col("a.place")).otherwise(F.col("b.place"))
     left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     possible = (
         (F.col("a.component") != F.col("b.component"))
@@ -185,15 +179,8 @@ def remaining_pairs(posts: DataFrame, members: DataFrame, percent: int) -> DataF
         & (left * (100 + percent) >= percent * (low + high))
         & _may_be_similar("a", "b", percent)
     )
-    met = a.join(b, (F.col("a.member") == F.col("b.member")) & possible).select(
-        F.struct("a.group", "a.component").alias("one"), F.struct("b.group", "b.component").alias("two")
-    )
-    met = met.select(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct()
-    of = members.withColumn("unit", F.struct("group", "component"))
-    expanded = met.join(of.alias("a"), F.col("one") == F.col("a.unit")).join(
-        of.alias("b"), (F.col("two") == F.col("b.unit")) & _may_be_similar("a", "b", percent)
-    )
-    return expanded.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+    met = a.join(b, (F.col("a.member") == F.col("b.member")) & possible)
+    return met.select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")).distinct()
 
 
 def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> DataFrame:
@@ -215,7 +202,7 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> Da
     prefixes = shared_prefixes(nodes, percent).groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("place", "member"))).alias("prefix"))
     prefixes = materialize(prefixes, "join-prefixes")
     groups = materialize(prefixes.groupBy("n", "prefix").agg(F.min("node").alias("group")), "join-groups")
-    bits = [F.get("sketch", F.lit(i)).alias(f"{name}{i}") for i in range(SKETCH) for name in ("all", "some")]
+    bits = [F.get("sketch", F.lit(i)).alias(f"bits{i}") for i in range(SKETCH)]
     sketches = nodes.select("node", *bits)
     members = materialize(prefixes.join(groups, ["n", "prefix"]).join(sketches, "node").select("node", "group", "n", *sketches.columns[1:]), "join-members")
     posts = groups.select("group", "n", F.inline("prefix")).select("group", "n", "member", F.col("place").cast("long"))
