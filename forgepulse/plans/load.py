@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,7 +111,8 @@ def plan_load(store: EventStore, raw: DataFrame, payload_col: str = "payload") -
     def write_batch() -> None:
         candidates = smallest_copy(staged().where(F.col("reason").isNull()))
         ranges = id_ranges(staged().where(F.col("reason").isNull()))
-        fresh = new_events(candidates, store.silver(before=n), ranges=ranges)
+        # One join for each part, so that stored events bucketed by id are not moved.
+        fresh = reduce(lambda rows, part: new_events(rows, part, ranges=ranges), store.silver_parts(before=n), candidates)
         store.write(fresh.select(*SILVER_COLUMNS), "silver", n)
 
     def commit() -> None:

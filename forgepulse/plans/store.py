@@ -9,12 +9,12 @@ a commit record written after it:
 ``rejects/batch_id=<n>``, ``staging/batch_id=<n>``
     the rejected raw records and the parsed rows of load ``n``.
 ``compacted/version=<v>``
-    stored events rewritten with one row per event id, in place of the base
-    table and all loads up to the one its commit covers.
+    stored events rewritten with one row per event id, bucketed by it, in place
+    of the base table and all loads up to the one its commit covers.
 ``<area>/<table>/snapshot=<r>``
     gold table ``table`` as written by refresh run ``r``.
 ``commits/kind=<kind>/id=<n>``
-    one row per finished unit of work (``rows``, ``covers``, ``version``).
+    one row per finished unit of work (``rows``, ``covers``, ``version``, ``buckets``).
 
 Readers only see committed batches and snapshots, so a job stopped after
 any write and then rerun produces the same folders as one uninterrupted
@@ -26,6 +26,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("covers", T.LongType()),
         T.StructField("version", T.LongType()),
+        T.StructField("buckets", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("kind", T.StringType()),
         T.StructField("id", T.LongType()),
@@ -52,6 +55,7 @@ class Commit:
     rows: int | None
     covers: int | None
     version: int | None = None
+    buckets: int | None = None
 
 
 class EventStore:
@@ -78,8 +82,8 @@ class EventStore:
             self._write_commit("store", Commit(0, None, None), None)
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/commits")
             found: dict[str, list[Commit]] = {}
-            for r in log.select("kind", "id", "rows", "covers", "version").collect():
-                found.setdefault(r["kind"], []).append(Commit(r["id"], r["rows"], r["covers"], r["version"]))
+            for r in log.select("kind", "id", "rows", "covers", "version", "buckets").collect():
+                found.setdefault(r["kind"], []).append(Commit(r["id"], r["rows"], r["covers"], r["version"], r["buckets"]))
             self._commits = found
         return self._commits
 
@@ -89,18 +93,18 @@ class EventStore:
 
     def _write_commit(self, kind: str, done: Commit, stamp: datetime | None) -> None:
         record = self.spark.createDataFrame(
-            [(done.rows, done.covers, done.version, stamp)],
-            "rows bigint, covers bigint, version bigint, committed_at timestamp",
+            [(done.rows, done.covers, done.version, done.buckets, stamp)],
+            "rows bigint, covers bigint, version bigint, buckets bigint, committed_at timestamp",
         )
         record.coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/commits/kind={kind}/id={done.id}"
         )
 
     def commit(self, kind: str, unit: int, rows: int | None = None, covers: int | None = None,
-               version: int | None = None, stamp: datetime | None = None) -> None:
+               version: int | None = None, buckets: int | None = None, stamp: datetime | None = None) -> None:
         """Record that unit ``unit`` of ``kind`` is complete (written after its data)."""
         log = self._load_commits()
-        record = Commit(unit, rows, covers, version)
+        record = Commit(unit, rows, covers, version, buckets)
         self._write_commit(kind, record, stamp)
         log[kind] = [c for c in log.get(kind, []) if c.id != unit] + [record]
 
@@ -170,17 +174,38 @@ class EventStore:
         return batches.where(F.col("batch_id").isin(ids)).select(*SILVER_COLUMNS)
 
     def silver(self, before: int | None = None) -> DataFrame:
-        """All stored events (before load ``before``): the latest compacted copy, or else
-        the base table, plus the loads committed since."""
+        """All stored events (before load ``before``)."""
+        return reduce(DataFrame.unionByName, self.silver_parts(before))
+
+    def silver_parts(self, before: int | None = None) -> list[DataFrame]:
+        """All stored events (before load ``before``) in two parts: the latest compacted
+        copy, or else the base table, and the loads committed since.
+
+        The copy is read as a table bucketed by ``event_id``.  Joined on its own
+        it stays where it is; a union with the loads would move it.
+        """
         upto = None if before is None else before - 1
         copies = [c for c in self.commits("compacted") if upto is None or c.covers <= upto]
         if copies:
-            copy = self.read("compacted", copies[-1].id, SILVER_SCHEMA, key="version")
-            return copy.unionByName(self.silver_batches(after=copies[-1].covers, upto=upto))
+            return [self._bucketed(copies[-1]), self.silver_batches(after=copies[-1].covers, upto=upto)]
         batches = self.silver_batches(upto=upto)
-        if self.base_silver is None:
-            return batches
-        return self.base_silver.select(*SILVER_COLUMNS).unionByName(batches)
+        return [batches] if self.base_silver is None else [self.base_silver.select(*SILVER_COLUMNS), batches]
+
+    def _copy_table(self, version: int) -> str:
+        """Name of a compacted copy in the session's catalog; its files lie in the store."""
+        return f"stored_events_{md5(self.root.encode()).hexdigest()}_{version}"
+
+    def _bucketed(self, copy: Commit) -> DataFrame:
+        """A compacted copy, declared anew where another session wrote it."""
+        name, path = self._copy_table(copy.id), self.path("compacted", copy.id, "version")
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SILVER_SCHEMA.fields)
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet "
+                f"CLUSTERED BY (event_id) SORTED BY (event_id) INTO {copy.buckets} BUCKETS LOCATION '{location}'"
+            )
+        return self.spark.table(name)
 
     def compacted_version(self) -> int:
         """The version of the compacted copy in use, 0 before the first."""
@@ -190,16 +215,25 @@ class EventStore:
     def compact(self) -> DataFrame:
         """Replace the stored events by a copy with one row per event id; returns the copy.
 
-        Rows without an id are dropped.  Files hold ranges of ids, so a load
-        reads only those that its batch can match.  Readers turn to the copy
-        once its commit record, written last, is there; a stop before that
-        leaves the stored events as they were.
+        Rows without an id are dropped.  A bucket for each shuffle partition
+        holds the ids of one hash, in order: a load joins its batch to the
+        buckets without moving them, and skips the row groups of ids that the
+        batch cannot match.  Readers turn to the copy once its commit record,
+        written last, is there; a stop before that leaves the stored events as
+        they were.
         """
         loads, version = self.commits("silver"), self.compacted_version() + 1
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         copy = smallest_copy(self.silver()).select(*SILVER_COLUMNS)
-        self.write(copy.repartitionByRange("event_id").sortWithinPartitions("event_id"), "compacted", version, key="version")
-        self.commit("compacted", version, covers=loads[-1].id if loads else 0)
-        return self.read("compacted", version, SILVER_SCHEMA, key="version")
+        (
+            copy.write.mode("overwrite")
+            .bucketBy(buckets, "event_id")
+            .sortBy("event_id")
+            .option("path", self.path("compacted", version, "version"))
+            .saveAsTable(self._copy_table(version))
+        )
+        self.commit("compacted", version, covers=loads[-1].id if loads else 0, buckets=buckets)
+        return self._bucketed(self.commits("compacted")[-1])
 
     # -- gold snapshots -------------------------------------------------
     def latest_snapshot(self, area: str, table: str, schema: T.StructType) -> DataFrame | None:

@@ -36,9 +36,14 @@ _EMPTY_MARK = "\u0000forgepulse:empty\u0000"
 READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": _EMPTY_MARK}
 
 
-def write_bronze_csv(records: DataFrame, path: str) -> None:
-    """Write bronze records as CSV objects with a header (replacing ``path``)."""
-    records.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_bronze_csv(records: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write bronze records as CSV objects with a header (replacing ``path``).
+
+    Quoted fields may span lines, so one task must read a whole object.  None
+    holds more than ``rows_per_file`` records, about 100 MB at 1 KB each, so a
+    large table is read by many tasks.
+    """
+    records.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_bronze_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:

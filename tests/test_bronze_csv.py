@@ -27,3 +27,13 @@ def test_dataset_raw_events_round_trip(spark, sf001):
     back = read_bronze_csv(spark, path)
     assert back.count() == raw.count()
     assert raw.exceptAll(back).count() == 0 and back.exceptAll(raw).count() == 0
+
+
+def test_large_tables_are_read_by_many_tasks(spark):
+    ts = datetime(2025, 4, 18, tzinfo=timezone.utc)
+    df = spark.createDataFrame([(i, 7, ts, "f.json.gz", "two\nlines") for i in range(95)], RAW_SCHEMA).coalesce(1)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "bronze")
+    write_bronze_csv(df, path, rows_per_file=10)
+    back = read_bronze_csv(spark, path)
+    assert len(back.inputFiles()) == 10
+    assert sorted(back.collect()) == sorted(df.collect())

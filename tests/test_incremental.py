@@ -8,8 +8,10 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 
+from forgepulse.operators.events import new_events
 from forgepulse.operators.marks import mark_of
 from forgepulse.plans.gold import summary_metrics
 from forgepulse.plans.load import load_silver, plan_load
@@ -227,3 +229,24 @@ def test_compaction_replaces_the_stored_events(spark):
     assert sorted(r[0] for r in store.silver().select("event_id").collect()) == [1, *range(101, 109)]
     run = plan_refresh(store, inputs, STAMP, counters=[]).run()
     assert summary_of(run.table("gold_summary_metrics")) == summary_of(summary_metrics(store.silver()))
+
+
+def test_loads_do_not_move_the_compacted_events(spark):
+    t = datetime(2024, 1, 1)
+    base = spark.createDataFrame([(i, "PushEvent", t, 1, "a", None, None, None, None) for i in range(500)], SILVER_SCHEMA)
+    store = EventStore(spark, tempfile.mkdtemp(prefix="store-"), base)
+    store.compact()
+    load_silver(store, raw_batch(spark, BATCH_1))
+    spark.sql(f"DROP TABLE {store._copy_table(1)}")  # as in a new session; the files stay
+    copy, later = EventStore(spark, store.root, base).silver_parts()
+    assert copy.count() == 500 and later.count() == store.commits("silver")[-1].rows
+    batch = spark.range(490, 510).select(F.col("id").alias("event_id"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = new_events(batch.distinct(), copy, ranges=[(490, 509)])
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+        assert sorted(r[0] for r in fresh.collect()) == list(range(500, 510))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
