@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 from forgepulse.llm.common import materialize, running_total
 from forgepulse.sources.tables import read_table
 
-#: numpy draws hypergeometric counts only from populations below this.
-LARGEST_EXACT = 10**9
-
 
 def _hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """Number of good rows among ``draws`` of ``good + bad``; rounded normal draws for huge populations."""
-    total = good + bad
-    if total < LARGEST_EXACT:
-        return int(rng.hypergeometric(good, bad, draws)) if total and draws else 0
-    mean = draws * good / total
-    spread = (mean * (bad / total) * ((total - draws) / (total - 1))) ** 0.5
-    return int(min(max(round(rng.normal(mean, spread)), draws - bad, 0), good, draws))
+    """Number of good rows among ``draws`` of ``good + bad``, for populations of any size.
+
+    Inverts the distribution.  Neighbouring probabilities have a simple ratio,
+    so they are summed up without factorials.  Those over 12 deviations (and
+    50 rows) from the mean are too small to change a sum of doubles.
+    """
+    low, high = max(0, draws - bad), min(good, draws)
+    if low == high:
+        return low
+    mean = draws * good / (good + bad)
+    reach = 50 + 12 * (mean * bad / (good + bad)) ** 0.5
+    first, last = max(low, int(mean - reach)), min(high, int(mean + reach) + 1)
+    k = np.arange(first, last, dtype=float)
+    ratios = np.log(good - k) + np.log(draws - k) - np.log(k + 1) - np.log(bad - draws + k + 1)
+    logs = np.append(0, np.cumsum(ratios))
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return min(first + int(np.searchsorted(sums, rng.random() * sums[-1], "right")), last)
 
 
 def communication_matrix(parts: list[int], shards: int, seed: int) -> list[list[int]]:

@@ -2,14 +2,15 @@
 
 import zlib
 from collections import Counter, defaultdict
+from math import comb
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from forgepulse.llm.common import word_count
 from forgepulse.llm.mixing import mix_sources, take_words
-from forgepulse.llm.packing import cutting_stock, pack_documents
-from forgepulse.llm.sharding import communication_matrix, shuffle_to_shards
+from forgepulse.llm.packing import cutting_stock, pack_documents, piece_sizes
+from forgepulse.llm.sharding import _hypergeometric, communication_matrix, shuffle_to_shards
 from forgepulse.llm.tokens import load_encoding, token_ids, vocabulary_path
 
 
@@ -77,9 +78,26 @@ def test_patterns_hold_exactly_what_is_asked_for():
     assert cutting_stock([0] * 8) == []
 
 
+def test_short_pieces_leave_little_padding():
+    sizes = piece_sizes(2048, 16)
+    assert sizes[:34] == [*range(1, 33), 34, 36] and sizes[-2:] == [2032, 2048]
+    demand = [0] * len(sizes)
+    demand[16] = 10_000
+    assert sum(copies for copies, _ in cutting_stock(demand, sizes)) == 84  # 120 pieces of 17 ids each
+
+
+def test_draws_follow_the_hypergeometric_law():
+    rng = np.random.default_rng(5)
+    drawn = Counter(_hypergeometric(rng, 4, 6, 5) for _ in range(20_000))
+    for k in range(5):
+        assert abs(drawn[k] / 20_000 - comb(4, k) * comb(6, 5 - k) / comb(10, 5)) < 0.015
+    huge = np.array([_hypergeometric(rng, 10**12, 3 * 10**12, 10**8) for _ in range(2_000)], float)
+    assert abs(huge.mean() - 25 * 10**6) < 500 and abs(huge.std() / (10**8 * 3 / 16) ** 0.5 - 1) < 0.08
+
+
 def test_every_id_lies_in_one_piece(documents):
     texts = ["the quick brown fox " * n for n in range(1, 60)] + [None, "", "", "<|endoftext|> end"]
-    rows = pack_documents(documents(texts), length=64, unit=4).collect()
+    rows = pack_documents(documents(texts), length=64).collect()
     encoding, pieces, sequences = load_encoding(vocabulary_path()), defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
@@ -97,4 +115,4 @@ def test_every_id_lies_in_one_piece(documents):
             assert r.offset == at
             at += r.length
         assert at <= 64
-    assert pack_documents(documents([]), length=64, unit=4).collect() == []
+    assert pack_documents(documents([]), length=64).collect() == []
