@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgepulse.llm.fingerprints import fingerprint_documents, likeness, with_next
 from forgepulse.llm.token_counts import START, PrefixTrie, token_count
 from forgepulse.llm.toxicity import fit_toxicity, toxicity
-from forgepulse.llm.url_rules import judge_pages
+from forgepulse.llm.url_rules import address, judge_pages, link_target
 
 
 def test_toxicity_tells_held_out_texts_apart(spark, documents):
@@ -152,3 +152,19 @@ def test_rules_and_aliases(spark):
     }
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert judge_pages(empty).collect() == []
+
+
+def test_relative_links_and_queries(spark):
+    links = [
+        ("https://a.org/x/y/z?q=1", "w", "a.org/x/y/w"), ("https://a.org/x/y/z", "../w?p=2#top", "a.org/x/w?p=2"),
+        ("https://a.org/x/y/z", "./", "a.org/x/y/"), ("https://a.org/x/y/z", "..", "a.org/x/"), ("https://a.org", "w", "a.org/w"),
+        ("https://a.org/x", "../../w", "a.org/w"), ("https://a.org/x?q=1", "?q=2", "a.org/x?q=2"), ("https://a.org/x", "//B.org/w", "b.org/w"),
+        ("https://a.org/x", "mailto:me", ""), ("https://a.org/x", "https://b.org?q", "b.org?q"), ("https://a.org/x/y", "/w/./v", "a.org/w/v"),
+    ]
+    made = spark.createDataFrame(links, "url string, link string, want string")
+    assert [r for r in made.select("*", address(link_target(F.col("url"), F.col("link"))).alias("got")).collect() if r.got != r.want] == []
+    to = '<link rel="canonical" href="{}">'
+    pages = [(1, "https://free.org/view?id=1", to.format("https://shop.net/es/x")), (2, "https://free.org/view?id=2", ""),
+             (3, "https://free.org/other", to.format("view?id=1"))]
+    rows = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in rows} == {1: "block", 2: "allow", 3: "block"}
