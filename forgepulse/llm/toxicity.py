@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from forgepulse.sources.tables import read_table
 
+#: Documents that score this much or more count as toxic.
+TOXIC = 0.3
+
 #: Bytes of the ordinary dictionary, and its segment length.
 ORDINARY, SEGMENT = 16_384, 48
 
@@ -260,7 +263,7 @@ def fit_on_labels(spark: SparkSession, folder: str) -> CompressionModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document; 0.3 and more counts as toxic."""
+    """Toxicity of every document, and whether it counts as toxic."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = docs.select("doc_id", toxicity(F.col("text"), fit_on_labels(spark, folder)).alias("score"))
-    return scored.select("doc_id", F.coalesce(in_fold(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", F.coalesce(in_fold(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
