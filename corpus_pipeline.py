@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept and returns a table of
-the same columns; the last returns packed pieces.
+the same columns, whatever their names; the last returns packed pieces.  Null
+texts count as empty, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -14,23 +15,21 @@ from forgepulse.llm.exact import exact_duplicates
 from forgepulse.llm.mixing import mix_sources, take_words
 from forgepulse.llm.packing import pack_documents
 from forgepulse.llm.simhash import near_duplicates
-from forgepulse.llm.toxicity import fit_on_labels, toxicity
+from forgepulse.llm.toxicity import TOXIC, fit_on_labels, toxicity
 from forgepulse.sources.tables import read_table
 
-#: Documents this likely to be toxic go.
-TOXIC = 0.4
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are unlikely to be toxic."""
+    """Keep documents that are unlikely to be toxic; null and empty texts are scored like any other."""
     score = toxicity(F.col("text"), fit_on_labels(spark, folder))
-    return docs.withColumn("toxic_score", score).where(F.col("toxic_score") < TOXIC).select(*docs.columns)
+    return docs.where(score < TOXIC)
 
 
 def _with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows whose doc_id is in ``kept``; a null id counts as one."""
-    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    name = "kept_id" + "_" * max(map(len, docs.columns))  # longer than any column of the documents
+    ids = kept.select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
