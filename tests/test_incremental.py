@@ -10,7 +10,6 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-
 from forgepulse.operators.events import new_events
 from forgepulse.operators.marks import mark_of
 from forgepulse.plans.gold import summary_metrics
