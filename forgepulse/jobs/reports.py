@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.operators.parse import parse_events, rejected_events
-from forgepulse.plans import reports, trends
+from forgepulse.plans import community, reports, trends
 from forgepulse.session import use_utc
 from forgepulse.sources import archives
 from forgepulse.sources.landed import archive_completeness, broken_archives, inspect_objects
@@ -158,3 +158,21 @@ def broken_archive_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Objects that landed broken, their fault and the whole copy of the archive, if there is one."""
     use_utc(spark)
     return broken_archives(inspect_objects(read_table(spark, tables_dir, "archive_objects")))
+
+
+def repo_star_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stars gained per repository and day, and the total so far."""
+    use_utc(spark)
+    return community.repo_star_history(read_silver(spark, tables_dir))
+
+
+def repo_bus_factor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How few people made half of each repository's pushes."""
+    use_utc(spark)
+    return community.repo_bus_factor(read_silver(spark, tables_dir))
+
+
+def lockstep_stars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stars per repository that accounts gave in lockstep, a sign that they were bought."""
+    use_utc(spark)
+    return community.lockstep_stars(read_silver(spark, tables_dir))

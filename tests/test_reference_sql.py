@@ -57,6 +57,9 @@ JOBS = {
     "redelivery_report": report_jobs.redelivery_report_job,
     "actor_cohorts": report_jobs.actor_cohorts_job,
     "trending_repos": report_jobs.trending_repos_job,
+    "repo_star_history": report_jobs.repo_star_history_job,
+    "repo_bus_factor": report_jobs.repo_bus_factor_job,
+    "lockstep_stars": report_jobs.lockstep_stars_job,
     "archive_manifest": report_jobs.archive_manifest_job,
     "archive_coverage": report_jobs.archive_coverage_job,
     "archive_gaps": report_jobs.archive_gaps_job,
