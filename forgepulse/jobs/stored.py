@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from forgepulse.plans.refresh import (
     plan_refresh,
 )
 from forgepulse.plans.store import EventStore
+from forgepulse.plans.withdrawal import withdraw_day
 from forgepulse.session import new_work_dir, run_time, use_utc
 from forgepulse.sources.bronze import read_bronze_csv, write_bronze_csv
 from forgepulse.sources.tables import read_marks, read_raw, read_silver, read_table
@@ -229,3 +230,14 @@ def backlog_catch_up_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw records day by day and refresh the gold tables after each; one report row per load."""
     store = open_store(spark, tables_dir, "backlog")
     return catch_up(store, read_raw(spark, tables_dir), gold_inputs(spark, tables_dir), run_time())
+
+
+def archive_withdrawal_job(spark: SparkSession, tables_dir: str, day: date = date(2025, 3, 20)) -> DataFrame:
+    """Load and refresh, then withdraw one day's archives and take their events out of the gold tables; returns the changed events."""
+    store = open_store(spark, tables_dir, "withdrawal")
+    inputs = gold_inputs(spark, tables_dir)
+    load_silver(store, read_raw(spark, tables_dir))
+    plan_refresh(store, inputs, run_time()).run()
+    changed = withdraw_day(store, day)
+    plan_refresh(store, inputs, run_time()).run()
+    return changed

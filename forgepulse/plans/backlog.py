@@ -40,10 +40,9 @@ def catch_up(store: EventStore, raw: DataFrame, inputs: GoldInputs, stamp: datet
     first = store.commits("backlog")[0].covers + 1
     days, done = backlog_days(raw), 0
     for load, (day, _) in enumerate(days, first):
-        loaded = {c.id for c in store.commits("silver")}
         refreshed = [c.covers for c in store.commits("gold")]
         steps = []
-        if load not in loaded:
+        if load > store.last_id("silver"):
             steps.append(lambda day=day: plan_load(store, raw.where(F.to_date("extracted_at") == F.lit(day))).run())
         if not refreshed or refreshed[-1] < load:
             steps.append(lambda: plan_refresh(store, inputs, stamp).run())
@@ -62,12 +61,12 @@ def backlog_report(store: EventStore, days: list[tuple[date, int]], first: int)
     load.  Rows are read once per load; only one row per load is ranked.
     """
     spark = store.spark
-    ids = {c.id for c in store.commits("silver")}
+    last = store.last_id("silver")
     loads = spark.createDataFrame(
-        [(n, day, rows) for n, (day, rows) in enumerate(days, first) if n in ids], "batch_id long, load_day date, raw_rows long"
+        [(n, day, rows) for n, (day, rows) in enumerate(days, first) if n <= last], "batch_id long, load_day date, raw_rows long"
     )
     schema = T.StructType([*SILVER_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    appended = spark.read.schema(schema).parquet(f"{store.root}/silver") if ids else spark.createDataFrame([], schema)
+    appended = spark.read.schema(schema).parquet(f"{store.root}/silver") if last >= 0 else spark.createDataFrame([], schema)
     appended = appended.join(F.broadcast(loads.select("batch_id")), "batch_id", "left_semi")
     before = store.silver(before=first)
     stored, latest = before.agg(F.count("*")).scalar(), before.agg(F.max("created_at")).scalar()

@@ -29,8 +29,8 @@ METRIC_LABELS = [
     "Org Events (Total)",
 ]
 
-#: What a summary state counts per id: events with an id, creations, bot rows and organisation rows.
-SUMMARY_COUNTS = ["ids", "creates", "bot_rows", "org_rows"]
+#: What a summary state counts per id: all rows, events with an id, creations, bot rows and organisation rows.
+SUMMARY_COUNTS = ["all_rows", "ids", "creates", "bot_rows", "org_rows"]
 
 
 def classify_events(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) -> DataFrame:
@@ -47,8 +47,8 @@ def classify_events(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) -
 def summary_state(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) -> DataFrame:
     """Counts per actor id and per repository id, from which the summary follows.
 
-    Rows have ``kind`` (actor or repo), ``id`` and four counts, which add up
-    across batches, unlike distinct counts.  A hot actor collapses before the
+    Rows have ``kind`` (actor or repo), ``id`` and five counts, which add up
+    across batches, unlike distinct counts, and can be taken back.  A hot actor collapses before the
     shuffle, and no row is expanded for the distinct metrics.
     """
     flagged = events.select(
@@ -59,30 +59,31 @@ def summary_state(events: DataFrame, bot_pattern: str = DEFAULT_BOT_PATTERN) ->
         is_org("org_id").alias("_org"),
     )
     actors = flagged.groupBy("actor_id").agg(
+        F.count("*").alias("all_rows"),
         F.count_if("_has_id").alias("ids"),
         F.count_if("_create").alias("creates"),
         F.count_if("_bot").alias("bot_rows"),
         F.count_if("_org").alias("org_rows"),
     )
     none = F.lit(0).cast("long")
-    repos = events.select("repo_id").where(F.col("repo_id").isNotNull()).distinct()
+    repos = events.where(F.col("repo_id").isNotNull()).groupBy("repo_id").agg(F.count("*").alias("all_rows"))
     return actors.select(F.lit("actor").alias("kind"), F.col("actor_id").alias("id"), *SUMMARY_COUNTS).union(
-        repos.select(F.lit("repo"), "repo_id", none, none, none, none)
+        repos.select(F.lit("repo"), "repo_id", "all_rows", none, none, none, none)
     )
 
 
-def merge_summary_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One state for the events behind both."""
-    return old.unionByName(new).groupBy("kind", "id").agg(*[F.sum(c).alias(c) for c in SUMMARY_COUNTS])
+def merge_summary_states(states: DataFrame) -> DataFrame:
+    """One state for the events behind the union of several."""
+    return states.groupBy("kind", "id").agg(*[F.sum(c).alias(c) for c in SUMMARY_COUNTS])
 
 
 def summary_counts(state: DataFrame) -> DataFrame:
     """One row with the eight raw metric values (no shares) of a summary state."""
-    has_actor = (F.col("kind") == "actor") & F.col("id").isNotNull()
+    has_actor = (F.col("kind") == "actor") & F.col("id").isNotNull() & (F.col("all_rows") > 0)
     return state.agg(
         F.coalesce(F.sum("ids"), F.lit(0)).alias("total_events"),
         F.count_if(has_actor).alias("distinct_actors"),
-        F.count_if(F.col("kind") == "repo").alias("distinct_repos"),
+        F.count_if((F.col("kind") == "repo") & (F.col("all_rows") > 0)).alias("distinct_repos"),
         F.coalesce(F.sum("creates"), F.lit(0)).alias("create_events"),
         F.count_if(has_actor & (F.col("bot_rows") > 0)).alias("distinct_bot_actors"),
         F.coalesce(F.sum(F.when(has_actor, F.col("bot_rows"))), F.lit(0)).alias("bot_events"),

@@ -90,7 +90,7 @@ def plan_load(store: EventStore, raw: DataFrame, payload_col: str = "payload") -
 
     def stage() -> None:
         parsed = with_reject_reason(
-            parse_events(raw, payload_col, keep=("raw_id", "source_file", payload_col), with_validity=True)
+            parse_events(raw.where(~store.is_withdrawn()), payload_col, keep=("raw_id", "source_file", payload_col), with_validity=True)
         )
         staged = parsed.select(
             "raw_id",

@@ -10,7 +10,13 @@ Progress is tracked by load batch by default: every event a load appends is
 counted once, whatever its event time.  ``progress="event_time"`` gives the
 high-water-mark rule instead, where only events newer than a table's mark are
 counted (late events never are).  ``retain=k`` keeps only the top ``k`` rows of
-the leaderboard state, as a leaderboard that doubles as its own counter does.
+the leaderboard state, as a leaderboard that doubles as its own counter does;
+an area keeps to one choice.
+
+The full counts per actor and repository grow with history, so a run doesn't
+rewrite them: it writes what changed, merged with a few runs before it (see
+:func:`state_parts`), and readers add the parts up.  Events of withdrawn
+archives are taken back the same way, as negative counts.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +36,7 @@ from forgepulse.operators.counters import after_epoch, count_by, merge_counts, t
 from forgepulse.operators.marks import advance_marks, mark_of, seed_marks
 from forgepulse.plans.gold import SUMMARY_COUNTS, merge_summary_states, metrics_to_rows, summary_counts, summary_state
 from forgepulse.plans.store import EventStore
+from forgepulse.plans.withdrawal import withdrawn_events
 from forgepulse.schemas import (
     EVENT_DISTRIBUTION_SCHEMA,
     MARKS_SCHEMA,
@@ -105,6 +113,26 @@ def state_table(counter: Counter) -> str:
     return f"{counter.table}_state" if counter in (TOP_ACTORS, TOP_REPOS) else counter.table
 
 
+def state_parts(run: int, base: int) -> list[int]:
+    """Runs whose written counts add up to the state after ``run``.
+
+    Run ``base`` wrote the whole state.  Let i be the number of runs since: the
+    i-th wrote the changes of as many runs as the lowest bit of i says.  So the
+    state has at most 1 + log2(i) parts, and a change is rewritten log2(i) times.
+    """
+    parts, since = [base], run - base
+    while since > 0:
+        parts.append(base + since)
+        since &= since - 1
+    return parts
+
+
+def merged_parts(run: int, base: int) -> list[int]:
+    """Earlier runs whose changes ``run`` writes again together with its own."""
+    since = run - base
+    return [part for part in state_parts(run - 1, base) if part > run - (since & -since)]
+
+
 @dataclass
 class GoldInputs:
     """The gold state a store starts from when it has no committed refresh yet."""
@@ -130,6 +158,7 @@ class RefreshRun:
     store: EventStore
     area: str
     run_id: int
+    retain: int | None = None
     steps: list[tuple[str, Callable[[], None]]] = field(default_factory=list)
 
     def run(self, upto: int | None = None) -> "RefreshRun":
@@ -164,9 +193,19 @@ class RefreshRun:
         return self.store.read(f"{self.area}/{name}", self.run_id, OUTPUT_SCHEMAS[name], key="snapshot")
 
     def state(self, counter: Counter) -> DataFrame:
-        return self.store.read(
-            f"{self.area}/{state_table(counter)}", self.run_id, counter.state_schema(), key="snapshot"
-        )
+        """A counter's full counts after this run."""
+        if self.retain is not None or state_table(counter) == counter.table:
+            return self.parts(state_table(counter), counter.state_schema(), [self.run_id])
+        parts = state_parts(self.run_id, 1)
+        rows = self.parts(state_table(counter), counter.state_schema(), parts)
+        if len(parts) == 1:
+            return rows
+        summed = rows.groupBy(*counter.keys).agg(F.sum("event_count").alias("event_count"), F.max("last_updated").alias("last_updated"))
+        return summed.where("event_count <> 0")
+
+    def parts(self, table: str, schema: T.StructType, runs: list[int]) -> DataFrame:
+        """What several runs of the area wrote to a table."""
+        return reduce(DataFrame.unionByName, [self.store.read(f"{self.area}/{table}", run, schema, key="snapshot") for run in runs])
 
 
 def plan_refresh(
@@ -186,7 +225,9 @@ def plan_refresh(
     full state and its published table; the marks; then the run's commit
     record.  After a first run over all stored events, the summary and the
     marks read only the loads since; a compaction, which drops rows, makes the
-    next run count all stored events anew for the summary.
+    next run count all stored events anew for the summary.  Withdrawn events
+    that an earlier run counted are taken back (not by the high-water-mark
+    rule, which doesn't know what it counted); marks never move back.
     """
     if progress not in ("load", "event_time"):
         raise ValueError("progress must be 'load' or 'event_time'")
@@ -196,7 +237,7 @@ def plan_refresh(
     covered = previous[-1].covers if previous else 0
     loads = store.commits("silver")
     upto = loads[-1].id if loads else 0
-    run = RefreshRun(store, area, r)
+    run = RefreshRun(store, area, r, retain)
 
     prior_marks = store.latest_snapshot(area, "gold_marks", MARKS_SCHEMA)
     marks_in = prior_marks if prior_marks is not None else inputs.marks.select(*MARKS_SCHEMA.names)
@@ -204,6 +245,10 @@ def plan_refresh(
     since = store.silver_batches(after=covered, upto=upto) if previous else combined
     version = store.compacted_version()
     seeded = seed_marks(marks_in, stamp)
+    recount = not previous or (previous[-1].version or 0) != version
+    base = r if recount else previous[-1].base
+    unseen = range((previous[-1].withdrawals or 0) + 1, store.withdrawals() + 1) if previous else []
+    gone, back = (withdrawn_events(store, unseen, covered, side) for side in ("old", "new"))
 
     def new_rows(counter: Counter) -> DataFrame:
         if progress == "load":
@@ -218,19 +263,31 @@ def plan_refresh(
         store.write(df, f"{area}/{table}", r, key="snapshot")
 
     def write_summary_state() -> None:
-        if previous and (previous[-1].version or 0) == version:
-            prior = store.latest_snapshot(area, "gold_summary_state", SUMMARY_STATE_SCHEMA)
-            put(merge_summary_states(prior, summary_state(since)), "gold_summary_state")
-        else:
+        if recount:
             put(summary_state(combined), "gold_summary_state")
+        else:
+            changes = [summary_state(since)]
+            if unseen:
+                taken = summary_state(gone).select("kind", "id", *[(-F.col(c)).alias(c) for c in SUMMARY_COUNTS])
+                changes += [summary_state(back), taken]
+            if merged_parts(r, base):
+                changes.append(run.parts("gold_summary_state", SUMMARY_STATE_SCHEMA, merged_parts(r, base)))
+            put(merge_summary_states(reduce(DataFrame.unionByName, changes)), "gold_summary_state")
 
     def write_summary() -> None:
-        state = store.read(f"{area}/gold_summary_state", r, SUMMARY_STATE_SCHEMA, key="snapshot")
-        put(metrics_to_rows(summary_counts(state)), "gold_summary_metrics")
+        parts = run.parts("gold_summary_state", SUMMARY_STATE_SCHEMA, state_parts(r, base))
+        put(metrics_to_rows(summary_counts(parts if r == base else merge_summary_states(parts))), "gold_summary_metrics")
 
-    def merged_counts(counter: Counter) -> DataFrame:
+    def merged_counts(counter: Counter, prior: DataFrame | None = None) -> DataFrame:
+        """The new events' counts added to ``prior``, the counter's whole state by default."""
         delta = counter_delta(counter, new_rows(counter))
-        return merge_counts(prior_state(counter), delta, list(counter.keys), stamp, carry=list(counter.carry))
+        if unseen and progress == "load":
+            taken = counter_delta(counter, after_epoch(gone)).withColumn("event_count", -F.col("event_count"))
+            delta = delta.unionByName(counter_delta(counter, after_epoch(back))).unionByName(taken)
+        whole = prior is None
+        merged = merge_counts(prior_state(counter) if whole else prior, delta, list(counter.keys), stamp, carry=list(counter.carry))
+        emptied = (F.col("event_count") == 0) & F.col("last_updated").eqNullSafe(F.lit(stamp).cast("timestamp"))
+        return merged.where(~emptied) if unseen and whole else merged
 
     def counter_steps(counter: Counter) -> list[Callable[[], None]]:
         """The writes of one counter, in order."""
@@ -242,8 +299,15 @@ def plan_refresh(
         # With ``retain``, shares count every merged row of this run, but only the top rows are kept for the next.
         counted = state_table(counter) if retain is None else f"{counter.table}_merged"
 
+        def write_counts() -> None:
+            prior = None
+            if previous and retain is None:
+                parts = merged_parts(r, 1)
+                prior = run.parts(counted, counter.state_schema(), parts) if parts else store.spark.createDataFrame([], counter.state_schema())
+            put(merged_counts(counter, prior), counted)
+
         def merged() -> DataFrame:
-            return store.read(f"{area}/{counted}", r, counter.state_schema(), key="snapshot")
+            return run.state(counter) if retain is None else run.parts(counted, counter.state_schema(), [r])
 
         def keep_top() -> None:
             put(merged().orderBy(F.col("event_count").desc(), F.col(key).asc_nulls_last()).limit(retain), state_table(counter))
@@ -252,13 +316,13 @@ def plan_refresh(
             put(top_k(merged(), key, k).withColumn("last_updated", F.lit(stamp).cast("timestamp")), counter.table)
 
         kept = [] if retain is None else [keep_top]
-        return [lambda: put(merged_counts(counter), counted), *kept, write_board]
+        return [write_counts, *kept, write_board]
 
     def write_marks() -> None:
         put(advance_marks(seeded, since, stamp).coalesce(1), "gold_marks")
 
     def commit() -> None:
-        store.commit(area, r, covers=upto, version=version)
+        store.commit(area, r, covers=upto, version=version, base=base, withdrawals=store.withdrawals())
 
     steps: list[tuple[str, Callable[[], None]]] = []
     if with_summary:

@@ -28,17 +28,17 @@ def read_objects(spark: SparkSession, folder: str, files_per_trigger: int | None
 
 def committed(store: EventStore, area: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows of ``area`` from all committed batches, or those before one."""
-    ids = [c.id for c in store.commits("landed") if before is None or c.id < before]
-    if not ids:
+    last = store.last_id("landed") if before is None else min(before - 1, store.last_id("landed"))
+    if last < 1:
         return store.spark.createDataFrame([], schema)
     rows = store.spark.read.schema(f"{schema}, batch_id long").parquet(f"{store.root}/{area}")
-    return rows.where(F.col("batch_id").isin(ids)).drop("batch_id")
+    return rows.where(F.col("batch_id") <= last).drop("batch_id")
 
 
 def stage_batch(store: EventStore, objects: DataFrame, epoch: int) -> None:
     """Stage one micro-batch as batch ``epoch + 1``, unless it is committed."""
     n = epoch + 1
-    if n in {c.id for c in store.commits("landed")}:
+    if n <= store.last_id("landed"):
         return
     store.write(inspect_objects(objects), "landed_inspected", n)
     inspected = store.read("landed_inspected", n)
