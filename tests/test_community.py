@@ -19,7 +19,7 @@ def suspicious(given, hours, repos):
     return Counter(r for r, _ in {(r, a) for r, a, b in close if often[a, b] >= repos})
 
 
-@pytest.mark.parametrize("few, hours, repos", [(200, 24, 2), (6, 5, 2), (6, 24, 3)])
+@pytest.mark.parametrize("few, hours, repos", [(200, 24, 2), (6, 12, 2), (6, 24, 3)])
 def test_lockstep_matches_all_pairs(spark, monkeypatch, few, hours, repos):
     monkeypatch.setattr(community, "FEW_STARS", few)
     rng = random.Random(5)
