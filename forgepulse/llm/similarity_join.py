@@ -2,8 +2,9 @@
 
 Two such sets must share one of their rarest members, so only those are
 compared.  Documents that have the same rare members and size form one group.
-Groups are paired first, so that most copies are joined through a few of them;
-then they are expanded, and the pairs left are filtered and verified.
+Where many sets share a member, all are first compared with a few of them, and
+then with the one that most were linked to; this joins most near copies.  The
+pairs left are filtered and verified.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from forgepulse.sources.tables import read_table
 #: The hash space in parts: a set's order goes by part, and within one by rarity.
 PARTS = 4
 
-#: Rounds that join large groups through single members before all pairs left are compared.
-HUB_ROUNDS = 1
+#: Sets that all others with a common member are compared with before all pairs left are.
+HUBS = 16
 
 #: 64-bit numbers in a set's sketch.
 SKETCH = 8
@@ -143,14 +144,34 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def hub_pairs(posts: DataFrame, members: DataFrame, percent: int, seed: int) -> DataFrame:
-    """Every member of a group with its group's first and with one group for each rare member it has.
+def first_hubs(prefixes: DataFrame) -> DataFrame:
+    """(member, hub): for each member that more than ``HUBS`` sets have, about that many of them.
 
-    As many pairs as rows: a large group of near copies is joined through a
-    few of them instead of pair by pair.
+    They are the same for members that the same sets have.
     """
-    hubs = posts.groupBy("member").agg(F.min_by("group", F.xxhash64("group", F.lit(seed))).alias("hub"))
-    met = posts.join(hubs, "member").select("group", "hub").union(posts.select("group", F.col("group").alias("hub"))).distinct()
+    slot = F.pmod(F.xxhash64("node"), F.lit(HUBS))
+    picked = F.array_compact(F.array(*[F.min(F.when(slot == i, F.col("node"))) for i in range(HUBS)]))
+    often = prefixes.select("node", F.inline("prefix")).groupBy("member").agg(F.count("*").alias("sets"), picked.alias("hubs"))
+    return often.where(F.col("sets") > HUBS).select("member", F.explode("hubs").alias("hub"))
+
+
+def linked_hubs(prefixes: DataFrame, hubs: DataFrame, links: DataFrame) -> DataFrame:
+    """(member, hub): of the other sets that have a member, the one linked to most of the first ``hubs``.
+
+    Among near copies that is the text which the others vary.
+    """
+    ends = links.select(F.col("src").alias("node")).union(links.select("dst")).groupBy("node").count()
+    others = ends.join(hubs.select(F.col("hub").alias("node")), "node", "left_anti")
+    posts = others.join(prefixes.select("node", "prefix"), "node").select("node", "count", F.inline("prefix"))
+    return posts.groupBy("member").agg(F.max_by("node", F.struct("count", "node")).alias("hub"))
+
+
+def hub_pairs(posts: DataFrame, hubs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Every set with the hubs of its rare members, if they may be similar and are not joined yet.
+
+    The pairs grow with the rows, not with the square of a group's size.
+    """
+    met = posts.join(hubs, "member").select("group", "hub").distinct()
     sides = met.join(members.alias("a"), "group").join(members.alias("b"), F.col("hub") == F.col("b.node"))
     pairs = sides.where((F.col("a.component") != F.col("b.component")) & _may_be_similar("a", "b", percent))
     return pairs.select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")).distinct()
@@ -211,9 +232,13 @@ def similar_documents(docs: DataFrame, length: int = 3, percent: int = 90) -> Da
     whole = shingle_sets(texts.join(wanted, "text_key", "left_semi"), length).dropDuplicates(["set_key"])
     sets = materialize(whole.join(wanted.drop("text_key"), "set_key").select("node", "members"), "join-whole-sets")
 
+    hubs = materialize(first_hubs(prefixes), "join-hubs")
     links, joined = [], members.withColumn("component", F.col("node"))
-    for step in range(HUB_ROUNDS + 1):
-        pairs = remaining_pairs(posts, joined, percent) if step == HUB_ROUNDS else hub_pairs(posts, joined, percent, step)
+    for step in range(3):
+        if step < 2:
+            pairs = hub_pairs(posts, linked_hubs(prefixes, hubs, links[0]) if links else hubs, joined, percent)
+        else:
+            pairs = remaining_pairs(posts, joined, percent)
         links.append(materialize(similar_pairs(pairs, sets, percent), "join-links"))
         components = materialize(connected_components(reduce(DataFrame.union, links)), "join-components")
         joined = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from forgepulse.llm import similarity_join
 from forgepulse.llm.similarity_join import similar_documents
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -63,6 +64,21 @@ def test_join_equals_all_pairs(documents, length, percent):
     assert len({group for _, _, group in expected}) < len(texts) - 40
 
 
+def test_a_group_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypatch):
+    pick = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)] + [edited(base, 1 + i % 3, pick) for i in range(600)]
+    compared = []
+
+    def counted(pairs, *rest, verify=similarity_join.similar_pairs):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(similarity_join, "similar_pairs", counted)
+    assert found(documents(texts)) == brute_groups(texts, range(len(texts)), 3, 90)
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_join_of_no_rows_and_of_repeated_rows(documents):
     assert found(documents([])) == []
     assert found(documents(["a b c d", "a b c d", "", ""], [7, 7, 9, 9])) == [(7, 2, 7), (7, 2, 7), (9, 0, 9), (9, 0, 9)]
