@@ -9,10 +9,8 @@ which stages it only if it is whole.
 from __future__ import annotations
 
 import gzip
-import io
 import zlib
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.expressions import archive_name, month_back
 
-#: Bytes decompressed at a time.
+#: Bytes decompressed, and bytes of lines handed on, at a time.
 BLOCK = 1 << 20
 
 
@@ -65,7 +63,7 @@ def archive_gaps(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _decompressed(content: bytes) -> Iterator[bytes]:
+def _decompressed(content: bytes | pa.Buffer | None) -> Iterator[bytes]:
     """The text of complete gzip members in blocks; anything else, or nothing, is a ``zlib.error``."""
     if not content:
         raise zlib.error("no content")
@@ -82,7 +80,7 @@ def _decompressed(content: bytes) -> Iterator[bytes]:
             at += len(block) - len(member.unused_data)
 
 
-def count_lines(content: bytes) -> int | None:
+def count_lines(content: bytes | pa.Buffer | None) -> int | None:
     """Lines of a whole archive, None for a broken one; text after the last line feed is a line."""
     lines, last = 0, b"\n"
     try:
@@ -94,10 +92,10 @@ def count_lines(content: bytes) -> int | None:
     return lines + (last != b"\n")
 
 
-def _lines(content: bytes) -> Iterator[bytes]:
-    with gzip.open(io.BytesIO(content)) as lines:
-        for line in lines:
-            yield line.removesuffix(b"\n")
+def _line_blocks(content: pa.Buffer) -> Iterator[list[str]]:
+    with gzip.open(pa.BufferReader(content)) as lines:
+        while block := lines.readlines(BLOCK):
+            yield [line.removesuffix(b"\n").decode("utf-8", "replace") for line in block]
 
 
 def archive_lines(files: DataFrame) -> DataFrame:
@@ -112,12 +110,10 @@ def archive_lines(files: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-                name = path.rsplit("/", 1)[-1]
-                lines = _lines(content) if count_lines(content) is not None else iter([None])
-                while block := list(islice(lines, 10_000)):
-                    texts = [None if line is None else line.decode("utf-8", "replace") for line in block]
-                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(block)), pa.array(texts, pa.string())], ["file_name", "line"])
+            for path, value in zip(batch["path"].to_pylist(), batch["content"]):
+                name, content = path.rsplit("/", 1)[-1], value.as_buffer()
+                for block in _line_blocks(content) if count_lines(content) is not None else [[None]]:
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(block)), pa.array(block, pa.string())], ["file_name", "line"])
 
     return files.select("path", "content").mapInArrow(read, "file_name string, line string")
 

@@ -2,8 +2,11 @@
 
 import gzip
 from datetime import datetime
+from types import SimpleNamespace
 
-from forgepulse.sources.archives import ingest_hourly_archives, read_archives
+import pyarrow as pa
+
+from forgepulse.sources.archives import archive_lines, ingest_hourly_archives, read_archives
 from forgepulse.streaming.archives import read_staged_bronze, start_archive_ingest
 
 # Invented lines: a carriage return inside a line and at its end, an empty line, no final line feed.
@@ -40,3 +43,13 @@ def test_the_stream_goes_on_past_broken_archives(spark, tmp_path):
     (tmp_path / "landing" / "2025-03-01-5.json.gz").write_bytes(gzip.compress(b"later\n"))
     start_archive_ingest(spark, *places).awaitTermination()
     assert sorted(r.payload for r in read_staged_bronze(spark, places[1]).collect()) == sorted([*LINES, "one", "two", "later"])
+
+
+def test_long_lines_are_handed_on_in_small_blocks():
+    content = gzip.compress(b"".join(b"%04d" % n + b"x" * 4000 + b"\n" for n in range(5000)))
+    batch = pa.RecordBatch.from_pydict({"path": ["/landing/2025-03-01-0.json.gz"], "content": [content]})
+    # stands in for a DataFrame and runs the task's function on one batch
+    files = SimpleNamespace(select=lambda *names: SimpleNamespace(mapInArrow=lambda read, schema: read(iter([batch]))))
+    blocks = list(archive_lines(files))
+    assert [line[:4] for block in blocks for line in block["line"].to_pylist()] == [f"{n:04d}" for n in range(5000)]
+    assert max(block.nbytes for block in blocks) < 2_000_000
